@@ -18,11 +18,11 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paymatch.feeds import ACQUIRER_COLUMNS, GATEWAY_COLUMNS, LEDGER_COLUMNS, LEDGER_SCHEMA, SOURCE_COLUMNS
+from paymatch.feeds import LEDGER_COLUMNS, LEDGER_SCHEMA, SOURCE_COLUMNS
 from paymatch.operators.transforms import conform_to_schema
 
 BATCHES_SCHEMA = T.StructType([
@@ -39,25 +39,17 @@ HISTORY_SCHEMA = T.StructType([T.StructField("batch_seq", T.LongType(), False)]
 def latest_per_key(history: DataFrame, version: str = "batch_seq") -> DataFrame:
     """One row per ``record_key``: the greatest ``version``, then the greatest
     row by the 73 source values in ledger order (NULL lowest, strings by code
-    point), then the greatest ``ts``.
+    point), then the greatest ``ts``.  Identical rows collapse into one.
 
-    Implemented as ``max(struct(...))`` grouped by key: the aggregation runs
-    partially on the map side, so a key with very many versions is reduced
-    before the shuffle instead of landing whole in one task.  Identical rows
-    collapse into one.
+    A ``row_number() == 1`` filter over the key: Spark plans it with a
+    partial ``WindowGroupLimit`` before the shuffle, so each task sends at
+    most one row per key and a key with very many versions is reduced
+    map-side instead of landing whole in one task.
     """
-    winner = F.max(F.struct(
-        F.col(version).alias("_version"),
-        *[F.col(c) for c in SOURCE_COLUMNS],
-        F.col("ts"),
-    )).alias("_w")
-    return history.groupBy("record_key").agg(winner).select(
-        F.col("_w._version").alias(version),
-        *[F.col(f"_w.{c}").alias(c) for c in GATEWAY_COLUMNS],
-        F.col("_w.ts").alias("ts"),
-        "record_key",
-        *[F.col(f"_w.{c}").alias(c) for c in ACQUIRER_COLUMNS],
-    )
+    order = Window.partitionBy("record_key").orderBy(
+        F.col(version).desc(), *[F.col(c).desc_nulls_last() for c in SOURCE_COLUMNS], F.col("ts").desc())
+    ranked = history.withColumn("_rank", F.row_number().over(order))
+    return ranked.where(F.col("_rank") == 1).select(version, *LEDGER_COLUMNS)
 
 
 def committed_rows(history: DataFrame, batches: DataFrame) -> DataFrame:

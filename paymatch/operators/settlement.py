@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paymatch.feeds import ACQUIRER_COLUMNS, ACQUIRER_TYPE_LABELS
 from paymatch.functions.codes import acquirer_type
@@ -163,7 +164,7 @@ def chargeback_sale_link(acquirer: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalise_name(names: pd.Series) -> pd.Series:
     """Unicode NFC, trimmed, inner white space runs as one space, lower-cased."""
     def one(s):
