@@ -186,6 +186,7 @@ def test_global_rank_is_consecutive_in_order(spark):
 
 
 def test_masking_is_idempotent_and_keeps_ends(spark):
+    # Card numbers made up for the test.
     cards = ["4000123412341234", "411111******1111", "x 12345678901234567890 y", "1234567890123", None]
     df = spark.createDataFrame([(i, i, c) for i, c in enumerate(cards)],
                                "file_id long, line_no long, gateway_card_number string")
