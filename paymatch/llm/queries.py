@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from paymatch.llm import toxicity
+from paymatch.llm.decontamination import find_leaks
 from paymatch.llm.packing import pack_sequences
+from paymatch.llm.page_text import extract_text
+from paymatch.llm.personal_data import find_personal_data
 from paymatch.llm.records import read_records, write_records
 from paymatch.llm.storage import shared_folder
 from paymatch.llm.token_counts import count_tokens
+from paymatch.llm.url_filter import judge_urls
 from paymatch.plans.tables import read_table, work_dir
 
 
@@ -44,3 +49,52 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     counted = count_tokens(docs, work_dir(spark, "token-counts"), tokenizer_file("word_bpe_49k.json"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def scored_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned without the labels of a held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model, "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+#: Host, path and verdict of the rules that pages are judged by.
+URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's url may be crawled, and the rule that says so."""
+    rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the place of each passage."""
+    return find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = extract_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"), column="text")
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts for each kind, places and their digest."""
+    docs = find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = ("email", "ip", "card", "phone")
+
+    def joined(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal_data", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return docs.select(
+        "doc_id", *map(count, base),
+        F.sha2(joined(F.filter("personal_data", lambda s: s.kind.isin(*base))), 256).alias("base_sha256"),
+        joined(F.col("personal_data")).alias("spans"))
