@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paymatch.llm import toxicity
 from paymatch.llm.decontamination import find_leaks
+from paymatch.llm.neighbours import nearest_neighbours
 from paymatch.llm.packing import pack_sequences
 from paymatch.llm.page_text import extract_text
 from paymatch.llm.personal_data import find_personal_data
@@ -98,3 +99,9 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *map(count, base),
         F.sha2(joined(F.filter("personal_data", lambda s: s.kind.isin(*base))), 256).alias("base_sha256"),
         joined(F.col("personal_data")).alias("spans"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
