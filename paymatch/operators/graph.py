@@ -28,31 +28,47 @@ def merchant_terminal_edges(gateway: DataFrame, acquirer: DataFrame) -> tuple[Da
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 1) -> DataFrame:
-    """Label every node with the smallest node text of its component.
-
-    Minimum-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, until no label changes.  Rounds are
-    joins and grouped minima (partially aggregated, so a hub node is reduced
-    map-side); the lineage is cut with reliable checkpoints.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Smallest node reachable from each node of ``edges`` (src, dst; any direction).
+
+    Alternates two steps until nothing changes: every node passes its smallest neighbour
+    to its larger neighbours, then to its smaller ones.  Paths shrink by a constant
+    share, so a chain of n nodes takes about log n rounds.  Minima are combined before
+    the shuffle and stars meet their centre in a join, so a hub needs no special care.
+    Every round starts from a checkpoint: earlier work is neither repeated nor lost.
     """
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        offered = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                   .select(F.col("dst").alias("node"), "label"))
-        updated = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
+    def step(links: DataFrame, larger: bool) -> DataFrame:
+        # links: src > dst.  Larger: all neighbours count and the larger ones are relinked.
+        around = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) if larger else links
+        least = around.groupBy("src").agg(F.min("dst").alias("least"))
+        least = least.withColumn("least", F.least("src", "least"))
+        moved = around.join(least, "src")
+        if larger:
+            moved = moved.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        else:
+            moved = (moved.select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+                     .unionByName(least.select("src", F.col("least").alias("dst"))))
+        return moved.where(F.col("src") != F.col("dst")).distinct()
+
+    def state(links: DataFrame):
+        return links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+
+    links = (edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .where(F.col("src") != F.col("dst")).distinct().checkpoint())
+    before, now = None, state(links)
+    while before != now:
+        links = step(step(links, larger=True), larger=False).checkpoint()
+        before, now = now, state(links)
+    return (links.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+            .unionByName(links.select(F.col("dst").alias("node"), F.col("dst").alias("label")).distinct()))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node text of its component, and give its size."""
+    linked = component_labels(edges).withColumnRenamed("label", "component")
+    labels = nodes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
         "node",
         F.when(F.col("node").startswith("M:"), "merchant").otherwise("terminal").alias("kind"),
-        F.col("label").alias("component"), "component_size")
+        "component", "component_size")
