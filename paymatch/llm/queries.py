@@ -13,6 +13,7 @@ from paymatch.llm.packing import pack_sequences
 from paymatch.llm.page_text import extract_text
 from paymatch.llm.personal_data import find_personal_data
 from paymatch.llm.records import read_records, write_records
+from paymatch.llm.similar_sets import near_duplicates
 from paymatch.llm.storage import shared_folder
 from paymatch.llm.token_counts import count_tokens
 from paymatch.llm.url_filter import judge_urls
@@ -105,3 +106,8 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
