@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymatch.functions.parsing import strip_space
+from paymatch.plans.tables import work_dir
 
 
 def _node(prefix: str, column: str):
@@ -35,8 +38,15 @@ def component_labels(edges: DataFrame) -> DataFrame:
     to its larger neighbours, then to its smaller ones.  Paths shrink by a constant
     share, so a chain of n nodes takes about log n rounds.  Minima are combined before
     the shuffle and stars meet their centre in a join, so a hub needs no special care.
-    Every round starts from a checkpoint: earlier work is neither repeated nor lost.
+    Every round starts from a table in the shared work folder: earlier work is neither
+    repeated nor lost.
     """
+    folder = work_dir(edges.sparkSession, "component-links")
+
+    def kept(links: DataFrame, number: int) -> DataFrame:
+        links.write.parquet(f"{folder}/{number}")
+        return links.sparkSession.read.schema(links.schema).parquet(f"{folder}/{number}")
+
     def step(links: DataFrame, larger: bool) -> DataFrame:
         # links: src > dst.  Larger: all neighbours count and the larger ones are relinked.
         around = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) if larger else links
@@ -53,11 +63,13 @@ def component_labels(edges: DataFrame) -> DataFrame:
     def state(links: DataFrame):
         return links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
 
-    links = (edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-             .where(F.col("src") != F.col("dst")).distinct().checkpoint())
+    links = kept(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+                 .where(F.col("src") != F.col("dst")).distinct(), 0)
     before, now = None, state(links)
-    while before != now:
-        links = step(step(links, larger=True), larger=False).checkpoint()
+    for number in itertools.count(1):
+        if before == now:
+            break
+        links = kept(step(step(links, larger=True), larger=False), number)
         before, now = now, state(links)
     return (links.select(F.col("src").alias("node"), F.col("dst").alias("label"))
             .unionByName(links.select(F.col("dst").alias("node"), F.col("dst").alias("label")).distinct()))
