@@ -1,9 +1,9 @@
 """Token ids and counts of whole texts, with the ids of repeated pieces remembered.
 
-A text may be cut where the tokenizer itself always starts a new word; the ids of the
-pieces, one after the other, are then the ids of the text.  Each distinct piece is encoded
-once per worker.  Where a tokenizer's file does not show that such cuts are safe, and for
-texts that spell out a special token, whole texts are encoded.
+A text is cut where the tokenizer itself always starts a new word; the ids of the pieces,
+one after the other, are then the ids of the text.  Each distinct piece is encoded once per
+worker.  Where a tokenizer's file does not show that such cuts are safe, and for texts that
+spell out a special token, whole texts are encoded.
 """
 
 from __future__ import annotations
@@ -15,19 +15,28 @@ import os
 import re
 from array import array
 
+import regex
+
 #: Pieces remembered per worker, and the longest that is remembered.
-MEMO_PIECES = 300_000
+MEMO_PIECES = 600_000
 MEMO_CHARS = 64
 
-#: A single space before a visible character opens a new word in byte-level tokenizers.
-_WORD_START = re.compile(r" (?=\S)")
+#: The words that byte-level tokenizers merge bytes within.
+_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _byte_signs() -> dict[int, int]:
+    """The sign that stands for each byte in byte-level vocabularies: visible ones for themselves."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: 256 + i for i, b in enumerate(hidden)}
 
 
 def _cuts(config: dict) -> str | None:
-    """How texts may be cut: ``before`` a space that opens a word, ``at`` any space, or not."""
+    """How texts may be cut: into byte-level ``words``, ``at`` any space, or not."""
     normalizer, pre = config.get("normalizer"), config.get("pre_tokenizer") or {}
     if normalizer is None and pre.get("type") == "ByteLevel" and pre.get("use_regex") and not pre.get("add_prefix_space"):
-        return "before"
+        return "words"
     steps = pre.get("pretokenizers") or [{}]
     drops_space = steps[0].get("type") == "Split" and steps[0].get("invert") and steps[0].get("behavior") == "Removed"
     known = {"NFC", "Replace", "Lowercase"}
@@ -60,6 +69,11 @@ class Encoder:
             config = json.load(file)
         self._cut = _cuts(config)
         self._special = [t["content"] for t in config.get("added_tokens") or []]
+        self._new = self._encode
+        if self._cut == "words":
+            self._split, signs, merge = regex.compile(_BYTE_LEVEL_WORDS).findall, _byte_signs(), tokenizer.model.tokenize
+            self._new = lambda words: [
+                [t.id for t in merge(w.encode().decode("latin-1").translate(signs))] for w in words]
 
     @property
     def ignores_spaces(self) -> bool:
@@ -81,12 +95,9 @@ class Encoder:
             return self._join([])
         if self._cut is None or any(s in text for s in self._special):
             return self._whole(text)
-        if self._cut == "at":
-            return self._join(self._pieces(text.split(" "), ""))
-        first, *rest = _WORD_START.split(text)
-        return self._join([self._whole(first), *self._pieces(rest, " ")])
+        return self._join(self._pieces(text.split(" ") if self._cut == "at" else self._split(text)))
 
-    def _pieces(self, pieces: list[str], before: str):
+    def _pieces(self, pieces: list[str]):
         memo = self._memo
         new = [p for p in set(pieces) if p not in memo]
         extra = {}
@@ -94,7 +105,7 @@ class Encoder:
             if len(memo) + len(new) > MEMO_PIECES:
                 memo.clear()
                 new = list(set(pieces))
-            for piece, ids in zip(new, self._encode([before + p for p in new]), strict=True):
+            for piece, ids in zip(new, self._new(new), strict=True):
                 (memo if len(piece) <= MEMO_CHARS else extra)[piece] = self._value(ids)
         if extra:
             return [extra[p] if p in extra else memo[p] for p in pieces]
