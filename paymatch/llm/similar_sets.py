@@ -4,14 +4,17 @@ Documents with the same shingles form a class; classes are compared through toke
 
 1. Each class gives the rarest of its shingles, as many as two classes of the asked
    similarity must have three of in common.  Only shingles that two classes share are kept.
-2. Along each shared shingle every class is compared with the first one.  What is found to
-   be similar forms groups, so large families of copies need no comparison of all pairs.
-3. A token-group matrix holds the union of tokens of each group.  It bounds how much a class
-   can have in common with any member of a foreign group; only groups that pass are opened,
-   and the class is compared with their members.
-
-No pair of the asked similarity is missed: it shares three tokens, so it is either in one
-group after step 2 or compared in step 3.
+2. Along each shared shingle every class is compared with one: that which shares most of its
+   tokens, as an original does with its copies.  What is found to be similar forms groups, so
+   large families of copies need no comparison of all pairs.
+3. Classes along tokens that very many groups share are compared block by block.
+4. For all other tokens a token-group matrix holds the union of tokens of each group.  It
+   bounds how much a class can have in common with any member of a foreign group; only groups
+   that pass are opened, and the class is compared with their members.
+
+No pair of the asked similarity is missed: it shares three tokens, so it is in one group after
+step 2, shares a crowded token and is compared in step 3, or shares three others and is
+compared in step 4.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
@@ -32,6 +36,10 @@ from paymatch.operators.graph import component_labels
 WORDS, PERCENT = 5, 75
 #: Tokens that similar sets are made to share; sets of fewer than three must be equal.
 SHARED = 3
+#: Tasks that the partners of one class are spread over.
+SPREAD = 64
+#: Tokens that more groups than this share are crowded; classes in one block of comparisons.
+CROWDED, BLOCK = 30, 512
 #: Shingles counted together when looking for frequent ones, and frequent ones remembered.
 COUNTED, FREQUENT, MAX_FREQUENT = 4_000_000, 16, 1_000_000
 
@@ -141,22 +149,83 @@ def _shared_tokens(docs: DataFrame, frequent: Broadcast) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those pairs (a, b) of classes that are similar, checked on their whole texts."""
+    """Those pairs (a, b) of classes that are similar, checked on their whole texts.
+
+    The text of ``a`` comes once before the texts that it is compared with; those of an ``a``
+    with many partners are spread over up to ``SPREAD`` tasks.
+    """
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last = None, None
+        first = np.zeros(0, np.uint64)
         for batch in batches:
-            keep = []
-            for key, text, other in zip(batch.column(0), batch.column(2), word_hashes(batch.column(3)), strict=True):
-                if key != last_key:
-                    last_key, last = key, shingles(next(word_hashes([text])), WORDS)
-                other = shingles(other, WORDS)
-                common = len(np.intersect1d(last, other, assume_unique=True))
-                keep.append(100 * common >= PERCENT * (len(last) + len(other) - common))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            found = []
+            for a, b, words in zip(batch.column("a"), batch.column("b"), word_hashes(batch.column("text")), strict=True):
+                own = shingles(words, WORDS)
+                if not b.is_valid:
+                    first = own
+                    continue
+                common = len(np.intersect1d(first, own, assume_unique=True))
+                if 100 * common >= PERCENT * (len(first) + len(own) - common):
+                    found.append((a.as_py(), b.as_py()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int64()) for c in (zip(*found, strict=True) if found else [(), ()])], ["a", "b"])
+
+    spread = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(SPREAD)))
+    members = spread.join(texts.withColumnRenamed("set_key", "b"), "b").select("a", "part", "b", "text")
+    firsts = (spread.select("a", "part").distinct().join(texts.withColumnRenamed("set_key", "a"), "a")
+              .select("a", "part", F.lit(None).cast("long").alias("b"), "text"))
+    rows = members.unionByName(firsts).repartition("a", "part").sortWithinPartitions("a", "part", F.asc_nulls_first("b"))
+    return rows.mapInArrow(check, "a long, b long")
+
 
-    rows = (pairs.join(texts.select(F.col("set_key").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a")), "a"))
-    return rows.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+def _groups(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """``shared`` with the group that links put each class in."""
+    labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return stored(shared.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left")
+                  .withColumn("group", F.coalesce("label", "set_key")).drop("label"), "grouped-tokens")
+
+
+def _crowded(grouped: DataFrame) -> DataFrame:
+    """Tokens that many groups share, each with its first class."""
+    return (grouped.groupBy("token").agg(F.approx_count_distinct("group").alias("groups"), F.min("set_key").alias("head"))
+            .where(F.col("groups") > CROWDED).drop("groups"))
+
+
+def _links_in_blocks(grouped: DataFrame, crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between different groups among classes that crowded tokens hold together.
+
+    All of them may lie just below or above the asked similarity, so no bound spares the
+    comparison; but it needs no row for each pair.  Classes are dealt into blocks, and one task
+    compares two blocks.
+    """
+    held = grouped.join(crowded, "token").select("set_key", "head", "group").distinct()
+    families = (component_labels(held.select(F.col("set_key").alias("src"), F.col("head").alias("dst")))
+                .withColumnRenamed("node", "set_key").withColumnRenamed("label", "family"))
+    blocks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    own, other = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"), F.col("other")
+    rows = (families.join(blocks, "family").join(held.select("set_key", "group").distinct(), "set_key").join(texts, "set_key")
+            .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("family", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"), "own", "set_key", "group", "text"))
+
+    def compare(classes: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingles(w, WORDS) for w in word_hashes(pa.array(classes["text"], pa.string()))]
+        sizes = np.array([len(s) for s in sets])
+        tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+        order = np.argsort(tokens, kind="stable")
+        tokens, owners = tokens[order], owners[order]
+        groups, names, keys = classes["group"].to_numpy().copy(), classes["own"].to_numpy(), classes["set_key"].to_numpy()
+        one_block = classes["i"].iat[0] == classes["j"].iat[0]
+        links = []
+        for row, asked in enumerate(sets):
+            low, high = np.searchsorted(tokens, asked), np.searchsorted(tokens, asked, "right")
+            common = np.bincount(np.concatenate([owners[a:b] for a, b in zip(low, high, strict=True)]), minlength=len(sets))
+            alike = 100 * common >= PERCENT * (sizes + sizes[row] - common)
+            for found in np.flatnonzero(alike & (groups != groups[row]) & (one_block | (names != names[row]))):
+                if groups[found] != groups[row]:  # one link joins two groups
+                    links.append((keys[row], keys[found]))
+                    groups[groups == groups[found]] = groups[row]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return rows.groupBy("family", "i", "j").applyInPandas(compare, "a long, b long")
 
 
 def _alike_in_size(a: str, b: str):
@@ -179,15 +248,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     involved = classes.join(shared.select("set_key").distinct(), "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     texts = stored(rows.join(involved, "doc_id").select("set_key", "text").dropDuplicates(["set_key"]), "compared-texts")
 
-    first = shared.groupBy("token").agg(F.min(F.struct("set_key", "n")).alias("first"))
+    # An original shares more of its tokens than its edited copies do: it comes first.
+    known = shared.groupBy("set_key").agg((F.count(F.lit(1)) / F.max("n")).alias("known"))
+    first = (shared.join(known, "set_key").groupBy("token")
+             .agg(F.max(F.struct("known", "set_key", "n")).alias("first")))
     stars = stored(shared.join(first, "token").where(F.col("set_key") != F.col("first.set_key"))
                    .where(_alike_in_size("n", "first.n"))
                    .select(F.col("first.set_key").alias("a"), F.col("set_key").alias("b")).distinct(), "compared-pairs")
     links = stored(_similar(stars, texts), "similar-pairs")
 
-    groups = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    grouped = stored(shared.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
-                     .withColumn("group", F.coalesce("label", "set_key")).drop("label"), "grouped-tokens")
+    grouped = _groups(shared, links)
+    crowded = stored(_crowded(grouped), "crowded-tokens")
+    if not crowded.isEmpty():
+        links = links.unionByName(stored(_links_in_blocks(grouped, crowded, texts), "similar-pairs"))
+        grouped = grouped.join(crowded, "token", "left_anti")
     matrix = grouped.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     foreign = F.col("group") != F.col("own_group")
     opened = (grouped.withColumnRenamed("group", "own_group").join(matrix, "token").where(foreign)
