@@ -60,11 +60,12 @@ class Items:
         start, end = max(0, shift), min(len(words), shift + len(own))
         equal = words[start:end] == own[start - shift:end - shift]
         total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -MISS_COST))])
-        gain = total - np.minimum.accumulate(total)
-        last = int(gain.argmax())
-        first = int(np.flatnonzero(total[:last + 1] == total[:last + 1].min())[-1])
-        n_equal = int(equal[first:last].sum())
-        return (start + first, last - first, n_equal) if n_equal >= MIN_WORDS else None
+        # The longest stretch that pays for its misses: from the first place that stood as low.
+        least = np.minimum.accumulate(total)
+        begins = np.searchsorted(-least, -total)
+        last = int((np.arange(len(total)) - begins).argmax())
+        same = begins[last] + np.flatnonzero(equal[begins[last]:last])
+        return (start + int(same[0]), int(same[-1] - same[0]) + 1, len(same)) if len(same) >= MIN_WORDS else None
 
     def leaks(self, words: np.ndarray) -> dict[int, tuple[int, int, int]]:
         """For each item found in ``words`` its longest passage, the first of equal ones."""
