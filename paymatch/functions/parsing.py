@@ -19,6 +19,9 @@ EDGE_SPACE_PATTERN = r"^\s+|\s+$"
 
 AMOUNT_TYPE = "decimal(18,2)"
 
+# Stands for a missing retrieval reference number on many unrelated rows.
+PLACEHOLDER_RRN = "000000000000"
+
 
 def _c(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
@@ -81,4 +84,4 @@ def is_blank(column: Column | str) -> Column:
 def valid_rrn(column: Column | str) -> Column:
     """Exactly 12 digits and not the all-zero placeholder."""
     c = _c(column)
-    return F.coalesce(c.rlike(r"^[0-9]{12}$") & (c != "000000000000"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]{12}$") & (c != PLACEHOLDER_RRN), F.lit(False))

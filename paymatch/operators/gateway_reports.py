@@ -301,15 +301,21 @@ def duplicate_line_report(gateway: DataFrame) -> DataFrame:
 def amount_outliers_by_merchant(gateway: DataFrame, factor: int = 10) -> DataFrame:
     """Sales far from their merchant's median amount, by a robust spread.
 
-    Median and MAD are lower medians (``percentile_disc(0.5)``), whose
-    aggregation buffer holds one counter per distinct amount.
+    Median and spread (median distance from the median) are lower medians.  They
+    come from the number of sales per merchant and amount, and only outlying
+    amounts are joined back to sales, so a dominant merchant makes no large task.
     """
     sales = sales_with_amounts(gateway).select("file_id", "line_no",
                                                F.col("gateway_merchant_id").alias("merchant_id"), "amount")
-    lower_median = "percentile_disc(0.5) WITHIN GROUP (ORDER BY {})"
-    med = sales.groupBy("merchant_id").agg(F.expr(lower_median.format("amount")).alias("median"))
-    dev = sales.join(med, "merchant_id").withColumn("_dev", F.abs(F.col("amount") - F.col("median")))
-    mad = dev.groupBy("merchant_id").agg(F.expr(lower_median.format("_dev")).alias("mad"))
-    flagged = dev.join(mad, "merchant_id").where((F.col("mad") > 0) & (F.col("_dev") > factor * F.col("mad")))
-    return flagged.select("file_id", "line_no", "merchant_id", "amount",
+    merchant = Window.partitionBy("merchant_id")
+
+    def with_median(counts: DataFrame, value: str, name: str) -> DataFrame:
+        upto = F.sum("_n").over(merchant.orderBy(value).rangeBetween(Window.unboundedPreceding, 0))
+        reached = counts.withColumn("_half", 2 * upto >= F.sum("_n").over(merchant))
+        return reached.withColumn(name, F.min(F.when(F.col("_half"), F.col(value))).over(merchant)).drop("_half")
+
+    counts = sales.groupBy("merchant_id", "amount").agg(F.count(F.lit(1)).alias("_n"))
+    spread = with_median(counts, "amount", "median").withColumn("_dev", F.abs(F.col("amount") - F.col("median")))
+    far = with_median(spread, "_dev", "mad").where((F.col("mad") > 0) & (F.col("_dev") > factor * F.col("mad")))
+    return sales.join(far, ["merchant_id", "amount"]).select("file_id", "line_no", "merchant_id", "amount",
                           F.col("median").cast("decimal(18,2)"), F.col("mad").cast("decimal(18,2)"))

@@ -124,26 +124,32 @@ class Ledger:
         if not fs.exists(root_path):
             return cls.empty(spark, root)
         jvm = spark.sparkContext._jvm
-        manifests = []
+        manifests = {}
         batches_dir = jvm.org.apache.hadoop.fs.Path(root_path, "batches")
         if fs.exists(batches_dir):
             for st in fs.listStatus(batches_dir):
                 name = st.getPath().getName()
-                if not name.endswith(".json"):
+                if not name.endswith(".json") or not name[:-5].isdigit():
                     continue
                 stream = fs.open(st.getPath())
                 try:
                     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                    manifests.append(json.loads(reader.readLine()))
+                    # A load that stopped while it wrote its manifest leaves it empty.
+                    manifests[int(name[:-5])] = json.loads(reader.readLine() or "{}")
                 finally:
                     stream.close()
+        data_path = jvm.org.apache.hadoop.fs.Path(root_path, "data")
+        folders = [st.getPath() for st in fs.listStatus(data_path)] if fs.exists(data_path) else []
+        committed = {int(p.getName().partition("=")[2]) for p in folders
+                     if p.getName().startswith("batch_seq=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))}
+        if unnamed := sorted(seq for seq in committed if not manifests.get(seq)):
+            raise LedgerReadError(f"committed batches without a manifest in {root}: {unnamed}")
         rows, committed_dirs = [], []
-        for m in sorted(manifests, key=lambda m: m["batch_seq"]):
-            data_dir = f"{root}/data/batch_seq={m['batch_seq']}"
-            ok = fs.exists(jvm.org.apache.hadoop.fs.Path(data_dir + "/_SUCCESS"))
+        for seq, m in sorted(manifests.items()):
+            ok = seq in committed
             if ok:
-                committed_dirs.append(data_dir)
-            rows.append((int(m["batch_seq"]), m.get("feed"), m.get("source_path"),
+                committed_dirs.append(f"{root}/data/batch_seq={seq}")
+            rows.append((seq, m.get("feed"), m.get("source_path"),
                          dt.datetime.fromisoformat(m["written_at"]) if m.get("written_at") else None, ok))
         batches = spark.createDataFrame(rows, BATCHES_SCHEMA)
         if committed_dirs:

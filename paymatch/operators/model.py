@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymatch.feeds import ACQUIRER, GATEWAY
-from paymatch.functions.parsing import compact_date, iso_date, plain_decimal, strip_space
+from paymatch.functions.parsing import PLACEHOLDER_RRN, compact_date, iso_date, plain_decimal, strip_space
 from paymatch.operators.transforms import clean_acquirer, clean_gateway
 
 FEATURES = ["amount_gap", "same_amount", "same_type", "same_terminal", "same_auth_code"]
@@ -53,7 +53,8 @@ def candidate_pairs(gateway: DataFrame, acquirer: DataFrame) -> DataFrame:
         flag(F.col("g_type") == F.col("a_type")).alias("same_type"),
         flag(F.col("g_terminal") == F.col("a_terminal")).alias("same_terminal"),
         flag(F.col("g_auth") == F.col("a_auth")).alias("same_auth_code"),
-        flag((F.col("g_rrn") == F.col("a_rrn")) & (F.col("g_type") == F.col("a_type"))).alias("label"),
+        flag((F.col("g_rrn") == F.col("a_rrn")) & (F.col("g_rrn") != PLACEHOLDER_RRN)
+             & (F.col("g_type") == F.col("a_type"))).alias("label"),
     )
 
 
@@ -75,9 +76,9 @@ def match_likelihood(gateway: DataFrame, acquirer: DataFrame) -> DataFrame:
     partner, with a model learned from the exactly matched pairs."""
     pairs = candidate_pairs(gateway, acquirer)
     model = train(pairs)
-    g_keys = (clean_gateway(gateway).where(F.col(GATEWAY.rrn).isNotNull())
+    g_keys = (clean_gateway(gateway).where(F.col(GATEWAY.rrn) != PLACEHOLDER_RRN)
               .select(F.col(GATEWAY.rrn).alias("g_rrn"), F.col(GATEWAY.type_column).alias("g_type")).distinct())
-    a_keys = (clean_acquirer(acquirer).where(F.col(ACQUIRER.rrn).isNotNull())
+    a_keys = (clean_acquirer(acquirer).where(F.col(ACQUIRER.rrn) != PLACEHOLDER_RRN)
               .select(F.col(ACQUIRER.rrn).alias("a_rrn"), F.col(ACQUIRER.type_column).alias("a_type")).distinct())
     open_pairs = (pairs.join(a_keys.withColumnRenamed("a_rrn", "g_rrn").withColumnRenamed("a_type", "g_type"),
                              ["g_rrn", "g_type"], "left_anti")

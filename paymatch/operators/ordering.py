@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_rank(df: DataFrame, order: list[str], name: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: list[str], bucket: Column, name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
 
-    A plain ``row_number()`` over an unpartitioned window would pull every row
-    into one task.  Instead the rows are range-partitioned and sorted by
-    ``order``; each partition counts its rows, the small per-partition table
-    (one row per partition) turns counts into offsets, and every row adds its
-    position within its partition to its partition's offset.
+    ``bucket`` cuts the rows into bounded groups and must rise with ``order``, like
+    the hour of the timestamp that comes first in it.  A row's rank is its place in
+    its bucket plus the rows of all earlier buckets, so only the bucket counts meet
+    in one task, and the result does not depend on how rows are partitioned.
     """
-    sorted_df = (df.orderBy(*order)
-                 .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_mid", F.monotonically_increasing_id()))
-    sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-    ranked = sorted_df.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
-    return ranked.withColumn(name, F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1).drop(
-        "_pid", "_mid", "_first", "_offset")
+    rows = df.withColumn("_bucket", bucket)
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+               .select(F.col("_bucket").alias("_b"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    return (rows.withColumn("_place", place).join(offsets, F.col("_bucket").eqNullSafe(F.col("_b")))
+            .withColumn(name, F.col("_offset") + F.col("_place")).drop("_bucket", "_b", "_offset", "_place"))

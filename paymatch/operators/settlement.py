@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from paymatch.feeds import ACQUIRER_COLUMNS, ACQUIRER_TYPE_LABELS
 from paymatch.functions.codes import acquirer_type
-from paymatch.functions.parsing import AMOUNT_PATTERN, amount, iso_date, strip_space, valid_rrn
+from paymatch.functions.parsing import PLACEHOLDER_RRN, AMOUNT_PATTERN, amount, iso_date, strip_space, valid_rrn
 
 SETTLED = "Settled"
 # Statuses the settlement feed may carry.
@@ -209,7 +209,7 @@ def normalize_rrn(acquirer: DataFrame) -> DataFrame:
     r = F.col("acquirer_retrieval_reference_number")
     digits = F.regexp_extract(r, r"^([0-9]{1,12})\.0$", 1)
     status = (F.when(r.isNull(), "missing")
-              .when(r == "000000000000", "placeholder")
+              .when(r == PLACEHOLDER_RRN, "placeholder")
               .when(r.rlike(r"^[0-9]{12}$"), "ok")
               .when(r.rlike(r"^[0-9]{1,11}$"), "padded")
               .when(r.rlike(r"^[0-9]{1,12}\.0$"), "decimal_suffix")

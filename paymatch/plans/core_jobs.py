@@ -237,7 +237,7 @@ def pending_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
               .where(F.col("committed")).select(F.col("source_path").alias("path")))
     todo = (routes.join(files.select("file_id", "modified_at"), "file_id")
             .join(loaded, "path", "left_anti"))
-    ranked = global_rank(todo, ["modified_at", "path"], "load_order")
+    ranked = global_rank(todo, ["modified_at", "path"], F.date_trunc("hour", "modified_at"), "load_order")
     return ranked.select("file_id", "path", "feed", "modified_at", F.col("load_order").cast("int"))
 
 

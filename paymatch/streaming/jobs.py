@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paymatch.feeds import ACQUIRER_COLUMNS, GATEWAY, GATEWAY_COLUMNS
-from paymatch.functions.parsing import amount, event_time, iso_date, strip_space
+from paymatch.functions.parsing import PLACEHOLDER_RRN, amount, event_time, iso_date, strip_space
 from paymatch.operators.ledger import Ledger
 from paymatch.operators.transforms import clean_acquirer, clean_gateway
 from paymatch.plans.ingest import ingest
@@ -111,7 +111,15 @@ def dedup_gateway(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoi
     unique = (rows.withWatermark("event_time", f"{delay_ms} milliseconds")
               .dropDuplicates(DEDUP_COLUMNS + ["event_time"])
               .select(*DEDUP_COLUMNS, "event_time"))
-    _run(unique.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
+    # With a single stateful step Spark drops late rows by the watermark of all earlier
+    # files; prepared for several steps it would be one file behind.
+    several = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(several)
+    spark.conf.set(several, "false")
+    try:
+        _run(unique.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
+    finally:
+        spark.conf.set(several, before)
     return spark.read.parquet(out_dir)
 
 
@@ -158,7 +166,8 @@ def unmatched_sale_alerts(spark: SparkSession, gateway_stream: DataFrame, acquir
     settled by an acquirer sale with the same RRN whose transaction day lies
     from the day before the sale to ``wait`` after it.  Once the watermarks
     pass that bound, Spark emits the sale with no counterpart: the alert.
-    Join state is kept only inside the bound.
+    Join state is kept only inside the bound.  A sale with the placeholder RRN has no
+    settlement of its own: it always raises an alert, and such rows never meet in the join.
     """
     sales = (clean_gateway(gateway_stream)
              .where((F.col("gateway_transaction_message_type") == "Sale")
@@ -167,16 +176,17 @@ def unmatched_sale_alerts(spark: SparkSession, gateway_stream: DataFrame, acquir
                      F.col("gateway_merchant_id").alias("merchant_id"),
                      F.col("gateway_transaction_amount").alias("amount"),
                      event_time().alias("g_time"))
+             .withColumn("g_key", F.nullif("g_rrn", F.lit(PLACEHOLDER_RRN)))
              .where(F.col("g_time").isNotNull())
              .withWatermark("g_time", f"{int(lateness.total_seconds())} seconds"))
     settled = (clean_acquirer(acquirer_stream)
                .where((F.col("acquirer_transaction_type") == "Sale")
-                      & F.col("acquirer_retrieval_reference_number").isNotNull())
+                      & (F.col("acquirer_retrieval_reference_number") != PLACEHOLDER_RRN))
                .select(F.col("acquirer_retrieval_reference_number").alias("a_rrn"),
                        iso_date("acquirer_transaction_date").cast("timestamp").alias("a_time"))
                .where(F.col("a_time").isNotNull())
                .withWatermark("a_time", f"{int(lateness.total_seconds())} seconds"))
-    cond = ((F.col("g_rrn") == F.col("a_rrn"))
+    cond = ((F.col("g_key") == F.col("a_rrn"))
             & (F.col("a_time") >= F.col("g_time") - F.expr("INTERVAL 1 DAY"))
             & (F.col("a_time") <= F.col("g_time") + F.expr(f"INTERVAL {int(wait.total_seconds())} SECONDS")))
     joined = sales.join(settled, cond, "leftOuter")
