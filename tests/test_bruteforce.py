@@ -180,7 +180,7 @@ def test_global_rank_is_consecutive_in_order(spark):
     rnd = random.Random(4)
     rows = [(rnd.randrange(50), f"p{i}") for i in range(500)]
     df = spark.createDataFrame(rows, "m int, path string").repartition(7)
-    got = [(r.m, r.path, r.rank) for r in global_rank(df, ["m", "path"]).collect()]
+    got = [(r.m, r.path, r.rank) for r in global_rank(df, ["m", "path"], F.col("m")).collect()]
     expected = [(m, p, k + 1) for k, (m, p) in enumerate(sorted(rows))]
     assert sorted(got, key=lambda x: x[2]) == expected
 
