@@ -14,6 +14,8 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable, Iterable
+from itertools import chain, islice
 
 import regex
 
@@ -21,6 +23,8 @@ import regex
 MEMO_PIECES = 600_000
 MEMO_CHARS = 64
 
+#: A space in a run of white space, but neither its first nor last: the run may be one word.
+_LOOSE_SPACE = re.compile(r" (?<=\s )(?=\s|\Z)")
 #: The words that byte-level tokenizers merge bytes within.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -52,7 +56,7 @@ class Encoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        self._cut, self._special, self._memo = None, [], {}
+        self._cut, self._special, self._memo, self._spaced = None, [], {}, {}
         if path.endswith(".model"):
             import sentencepiece
 
@@ -95,18 +99,37 @@ class Encoder:
             return self._join([])
         if self._cut is None or any(s in text for s in self._special):
             return self._whole(text)
-        return self._join(self._pieces(text.split(" ") if self._cut == "at" else self._split(text)))
-
-    def _pieces(self, pieces: list[str]):
-        memo = self._memo
-        new = [p for p in set(pieces) if p not in memo]
+        if self._cut == "at":
+            return self._join(self._remembered(self._memo, text.split(" "), self._values))
+        if _LOOSE_SPACE.search(text):
+            return self._join(self._words(self._split(text)))
+        # Every space starts a word: cutting there is faster than finding the words.
+        first, *rest = text.split(" ")
+        return self._join(chain(self._words(self._split(first)), self._remembered(self._spaced, rest, self._after_space)))
+
+    def _values(self, pieces: list[str]) -> Iterable:
+        return map(self._value, self._new(pieces))
+
+    def _words(self, words: list[str]) -> Iterable:
+        return self._remembered(self._memo, words, self._values)
+
+    def _after_space(self, pieces: list[str]) -> Iterable:
+        """Values of pieces with a space in front of each."""
+        words = [self._split(" " + p) for p in pieces]
+        values = iter(self._words(list(chain.from_iterable(words))))
+        return [self._join(islice(values, len(w))) for w in words]
+
+    def _remembered(self, memo: dict, pieces: list[str], encode: Callable[[list[str]], Iterable]) -> Iterable:
+        """The value of every piece; ``encode`` gives those that ``memo`` does not hold."""
+        distinct = set(pieces)
+        new = [p for p in distinct if p not in memo]
         extra = {}
         if new:
             if len(memo) + len(new) > MEMO_PIECES:
                 memo.clear()
-                new = list(set(pieces))
-            for piece, ids in zip(new, self._new(new), strict=True):
-                (memo if len(piece) <= MEMO_CHARS else extra)[piece] = self._value(ids)
+                new = list(distinct)
+            for piece, value in zip(new, encode(new), strict=True):
+                (memo if len(piece) <= MEMO_CHARS else extra)[piece] = value
         if extra:
             return [extra[p] if p in extra else memo[p] for p in pieces]
         return map(memo.__getitem__, pieces)
