@@ -3,10 +3,10 @@ heavy terminals."""
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paymatch.operators.gateway_reports import sales_with_amounts
 from paymatch.operators.transforms import clean_gateway
@@ -38,51 +38,26 @@ def approx_amount_quantiles(gateway: DataFrame, accuracy: int = 10000) -> DataFr
                       *[F.col("_q")[i].cast("decimal(18,2)").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-HEAVY_SCHEMA = T.StructType([
-    T.StructField("terminal_id", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("rows", T.LongType()),
-])
-
-
-def _misra_gries(counters: dict, k: int) -> dict:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest from all."""
-    if len(counters) <= k:
-        return counters
-    cut = sorted(counters.values(), reverse=True)[k]
-    return {t: c - cut for t, c in counters.items() if c > cut}
-
-
-def _summaries(k: int):
-    def run(batches):
-        counters: dict = {}
-        rows = 0
-        for pdf in batches:
-            ids = pdf["terminal_id"]
-            rows += len(ids)
-            for t, c in ids.dropna().value_counts().items():
-                counters[t] = counters.get(t, 0) + int(c)
-            counters = _misra_gries(counters, k)
-        out = [(t, c, 0) for t, c in counters.items()] + [(None, 0, rows)]
-        yield pd.DataFrame(out, columns=["terminal_id", "count", "rows"])
-    return run
+#: Tasks whose sketches are merged together before the last merge.
+MERGE_GROUPS = 64
 
 
-def approx_heavy_terminals(gateway: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_heavy_terminals(gateway: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Terminals carrying at least ``share`` of the clean rows.
 
-    Each task keeps a Misra-Gries summary of at most ``k`` counters over its
-    rows; summaries are summed per terminal and cut to ``k`` again.  Every
-    estimate undercounts by at most N / (k + 1), so with k = 2000 it is within
-    0.05% of N: terminals at or above ``share`` always appear and those below
-    ``share`` - 0.1% never do.  Only k counters per task are shuffled.
+    A frequent-items sketch of ``tracked`` items is off by at most 3.5 / ``tracked`` of all
+    rows (0.035%): terminals at or above ``share`` always appear, those below it by twice the
+    error never do.  Sketches are built before the shuffle and merged in two steps.
     """
-    clean = clean_gateway(gateway).select(F.col("gateway_terminal_id").alias("terminal_id"))
-    parts = clean.mapInPandas(_summaries(k), HEAVY_SCHEMA)
-    # One row per terminal kept by some task, plus the NULL row holding the
-    # row totals: at most k rows per task, so the whole-table sum is cheap.
-    merged = parts.groupBy("terminal_id").agg(F.sum("count").alias("est"), F.sum("rows").alias("_rows"))
-    merged = merged.withColumn("_n", F.sum("_rows").over(Window.partitionBy()))
-    threshold = (F.lit(share) - F.lit(1.0 / (k + 1))) * F.col("_n")
-    return (merged.where(F.col("terminal_id").isNotNull() & (F.col("est") >= threshold))
-            .select("terminal_id", F.col("est").cast("bigint").alias("est_rows")))
+    clean = clean_gateway(gateway).select(F.col("gateway_terminal_id").alias("terminal_id"),
+                                          F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("_group"))
+    parts = clean.groupBy("_group").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.expr(f"approx_top_k_accumulate(terminal_id, {tracked}) filter (where terminal_id is not null)").alias("_sketch"))
+    # Grouped by a constant: no rows then give no sketch to merge.
+    merged = parts.groupBy(F.lit(0).alias("_all")).agg(
+        F.sum("_n").alias("_n"), F.expr(f"approx_top_k_combine(_sketch, {tracked})").alias("_sketch"))
+    most = 2 * math.ceil(1 / share)
+    found = merged.select("_n", F.explode(F.expr(f"approx_top_k_estimate(_sketch, {most})")).alias("_top"))
+    return (found.where(F.col("_top.count") >= (share - 3.5 / tracked) * F.col("_n"))
+            .select(F.col("_top.item").alias("terminal_id"), F.col("_top.count").cast("bigint").alias("est_rows")))

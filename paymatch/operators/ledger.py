@@ -53,13 +53,9 @@ def latest_per_key(history: DataFrame, version: str = "batch_seq") -> DataFrame:
 
 
 def committed_rows(history: DataFrame, batches: DataFrame) -> DataFrame:
-    """History rows that belong to committed batches.
-
-    ``batches`` holds one row per load, so it stays small however large the
-    ledger grows, and is broadcast for the semi join.
-    """
+    """History rows that belong to committed batches."""
     done = batches.where(F.col("committed")).select("batch_seq")
-    return history.join(F.broadcast(done), "batch_seq", "left_semi")
+    return history.join(done, "batch_seq", "left_semi")
 
 
 def current_view(history: DataFrame, batches: DataFrame, with_version: bool = False) -> DataFrame:
@@ -68,13 +64,6 @@ def current_view(history: DataFrame, batches: DataFrame, with_version: bool = Fa
     return latest if with_version else latest.select(*LEDGER_COLUMNS)
 
 
-def upsert_view(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Replace the rows of known keys by ``incoming`` rows, insert new keys,
-    keep the rest.  ``incoming`` must hold one row per key."""
-    kept = current.join(incoming.select("record_key"), "record_key", "left_anti")
-    return kept.select(*LEDGER_COLUMNS).unionByName(incoming.select(*LEDGER_COLUMNS))
-
-
 class LedgerReadError(RuntimeError):
     """A committed ledger batch could not be read."""
 
@@ -98,12 +87,33 @@ class Ledger:
     history: DataFrame
     batches: DataFrame
     root: str | None = None
+    #: Rows and batch list that are not stored under ``root``.
+    exported: tuple[DataFrame, DataFrame] | None = None
+    #: Batches stored under ``root``, as rows of BATCHES_SCHEMA.
+    listed: tuple[tuple, ...] = ()
 
     # ---- construction -------------------------------------------------
     @classmethod
     def empty(cls, spark: SparkSession, root: str | None = None) -> "Ledger":
-        return cls(spark, spark.createDataFrame([], HISTORY_SCHEMA),
-                   spark.createDataFrame([], BATCHES_SCHEMA), root)
+        return cls._stored(spark, root, ())
+
+    @classmethod
+    def _stored(cls, spark: SparkSession, root: str | None, listed: tuple[tuple, ...],
+                exported: tuple[DataFrame, DataFrame] | None = None) -> "Ledger":
+        """A ledger that reads all its stored batches as one scan, however many there are."""
+        batches = spark.createDataFrame(list(listed), BATCHES_SCHEMA)
+        folders = [f"{root}/data/batch_seq={seq}" for seq, _, _, _, committed in listed if committed]
+        if folders:
+            try:
+                history = (spark.read.schema(LEDGER_SCHEMA).option("basePath", f"{root}/data").parquet(*folders)
+                           .select(F.col("batch_seq").cast("bigint"), *LEDGER_COLUMNS))
+            except Exception as exc:
+                raise LedgerReadError(f"cannot read ledger at {root}: {exc}") from exc
+        else:
+            history = spark.createDataFrame([], HISTORY_SCHEMA)
+        if exported:
+            history, batches = exported[0].unionByName(history), exported[1].unionByName(batches)
+        return cls(spark, history, batches, root, exported, listed)
 
     @classmethod
     def from_frames(cls, history: DataFrame, batches: DataFrame, root: str | None = None) -> "Ledger":
@@ -113,7 +123,7 @@ class Ledger:
         h = history.select(F.col("batch_seq").cast("bigint"), *LEDGER_COLUMNS)
         b = batches.select(F.col("batch_seq").cast("bigint"), "feed", "source_path",
                            F.col("written_at").cast("timestamp"), F.col("committed").cast("boolean"))
-        return cls(spark, h, b, root)
+        return cls(spark, h, b, root, (h, b))
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "Ledger":
@@ -144,25 +154,10 @@ class Ledger:
                      if p.getName().startswith("batch_seq=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))}
         if unnamed := sorted(seq for seq in committed if not manifests.get(seq)):
             raise LedgerReadError(f"committed batches without a manifest in {root}: {unnamed}")
-        rows, committed_dirs = [], []
-        for seq, m in sorted(manifests.items()):
-            ok = seq in committed
-            if ok:
-                committed_dirs.append(f"{root}/data/batch_seq={seq}")
-            rows.append((seq, m.get("feed"), m.get("source_path"),
-                         dt.datetime.fromisoformat(m["written_at"]) if m.get("written_at") else None, ok))
-        batches = spark.createDataFrame(rows, BATCHES_SCHEMA)
-        if committed_dirs:
-            try:
-                history = (spark.read.schema(LEDGER_SCHEMA)
-                           .option("basePath", f"{root}/data")
-                           .parquet(*committed_dirs))
-            except Exception as exc:
-                raise LedgerReadError(f"cannot read ledger at {root}: {exc}") from exc
-            history = history.select(F.col("batch_seq").cast("bigint"), *LEDGER_COLUMNS)
-        else:
-            history = spark.createDataFrame([], HISTORY_SCHEMA)
-        return cls(spark, history, batches, root)
+        return cls._stored(spark, root, tuple(
+            (seq, m.get("feed"), m.get("source_path"),
+             dt.datetime.fromisoformat(m["written_at"]) if m.get("written_at") else None, seq in committed)
+            for seq, m in sorted(manifests.items())))
 
     # ---- reading -------------------------------------------------------
     def committed_history(self) -> DataFrame:
@@ -197,11 +192,7 @@ class Ledger:
         path, fs = _jvm_fs(self.spark, target + "/_SUCCESS")
         if not fs.exists(path):
             raise RuntimeError(f"batch {seq} was written without a commit marker")
-        stored = (self.spark.read.schema(LEDGER_SCHEMA).parquet(target)
-                  .select(F.lit(seq).cast("bigint").alias("batch_seq"), *LEDGER_COLUMNS))
-        new_batch = self.spark.createDataFrame([(seq, feed, source_path, written_at, True)], BATCHES_SCHEMA)
-        return Ledger(self.spark, self.history.unionByName(stored),
-                      self.batches.unionByName(new_batch), self.root)
+        return Ledger._stored(self.spark, self.root, (*self.listed, (seq, feed, source_path, written_at, True)), self.exported)
 
     def _write_manifest(self, seq: int, feed: str, source_path: str | None, written_at: dt.datetime) -> None:
         path, fs = _jvm_fs(self.spark, f"{self.root}/batches/{seq}.json")

@@ -95,7 +95,7 @@ def ledger_batch_effects(history: DataFrame, batches: DataFrame) -> DataFrame:
     one aggregation, so no batch is compared with every other.
     """
     done = batches.where(F.col("committed")).select("batch_seq")
-    first = (history.join(F.broadcast(done), "batch_seq", "left_semi")
+    first = (history.join(done, "batch_seq", "left_semi")
              .groupBy("record_key").agg(F.min("batch_seq").alias("_first")))
     keys = history.select("batch_seq", "record_key").distinct().join(first, "record_key", "left")
     older = F.coalesce(F.col("_first") < F.col("batch_seq"), F.lit(False))
@@ -154,28 +154,28 @@ def resent_files(rows: DataFrame, number: str, columns: list[str], feed: str) ->
     """Files that are exact copies of a file with a smaller id.
 
     Two files are copies when they hold the same numbered rows with equal
-    values (NULL equal to NULL).  Files are grouped by a fingerprint (row
-    count and two independent 64-bit hashes XOR-ed over their distinct rows);
-    within a group every file is then checked row by row against the
-    group's smallest file, so a hash collision cannot produce a false copy.
+    values (NULL equal to NULL).  Files are grouped by a fingerprint of narrow
+    row hashes; only files that share one are then compared row by row with
+    the smallest file of their group, so a hash collision cannot produce a
+    false copy.
     """
-    distinct = rows.select("file_id", number, *columns).dropDuplicates()
-    h1 = F.xxhash64(number, *columns)
-    h2 = F.hash(F.lit("salt"), number, *columns).cast("bigint")
-    prints = distinct.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"),
-                                             F.bit_xor(h1).alias("_h1"), F.bit_xor(h2).alias("_h2"))
-    first = prints.groupBy("_n", "_h1", "_h2").agg(F.min("file_id").alias("original_file_id"),
-                                                    F.count(F.lit(1)).alias("_files"))
-    candidates = (prints.join(first.where(F.col("_files") > 1), ["_n", "_h1", "_h2"])
-                  .where(F.col("file_id") != F.col("original_file_id"))
-                  .select("file_id", "original_file_id", "_n"))
-    mine = distinct.join(candidates, "file_id")
-    theirs = distinct.select(F.col("file_id").alias("original_file_id"), number,
-                             *[F.col(c).alias(f"_o_{c}") for c in columns])
-    same = F.lit(True)
-    for c in columns:
-        same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-    checked = (mine.join(theirs, ["original_file_id", number]).where(same)
+    hashes = rows.select("file_id", F.xxhash64(number, *columns).alias("_h1"),
+                         F.hash(F.lit("salt"), number, *columns).cast("bigint").alias("_h2")).distinct()
+    prints = hashes.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"), F.bit_xor("_h1").alias("_h1"),
+                                           F.bit_xor("_h2").alias("_h2"))
+    groups = (prints.groupBy("_n", "_h1", "_h2").agg(F.sort_array(F.collect_set("file_id")).alias("_files"))
+              .where(F.size("_files") > 1))
+    candidates = groups.select("_n", F.col("_files")[0].alias("original_file_id"),
+                               F.explode(F.slice("_files", 2, F.size("_files"))).alias("file_id"))
+
+    def values(name: str) -> DataFrame:
+        ids = candidates.select(F.col(name).alias("file_id")).distinct()
+        return (rows.join(ids, "file_id", "left_semi")
+                .select(F.col("file_id").alias(name), number, F.struct(*columns).alias(f"_{name}")).distinct())
+
+    same = F.col("_file_id").eqNullSafe(F.col("_original_file_id"))
+    checked = (values("file_id").join(candidates, "file_id")
+               .join(values("original_file_id"), ["original_file_id", number]).where(same)
                .groupBy("file_id", "original_file_id", "_n").agg(F.count(F.lit(1)).alias("_hits"))
                .where(F.col("_hits") == F.col("_n")))
     return checked.select(F.lit(feed).alias("feed"), "file_id", "original_file_id")

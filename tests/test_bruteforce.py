@@ -151,13 +151,14 @@ def test_heavy_terminals_meet_their_bounds(spark):
               "gateway_authorization_code string, gateway_response_code string, gateway_merchant_id string, "
               "gateway_terminal_id string")
     df = spark.createDataFrame(rows, schema).repartition(6)
-    got = {r.terminal_id: r.est_rows for r in approx.approx_heavy_terminals(df, k=50).collect()}
+    got = {r.terminal_id: r.est_rows for r in approx.approx_heavy_terminals(df).collect()}
     n = len(ids)
     assert "HOT" in got and "WARM" in got          # 3000/13150 and 150/13150 = 1.1%
     for t, est in got.items():
         exact = ids.count(t)
-        assert abs(est - exact) <= n / 51
-        assert exact / n >= 0.01 - 1.0 / 51
+        assert abs(est - exact) <= n / 1000
+        assert exact / n >= 0.009
+    assert approx.approx_heavy_terminals(df.limit(0)).count() == 0
 
 
 def test_quantiles_are_data_values_within_rank_error(spark):
