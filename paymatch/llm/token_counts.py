@@ -50,7 +50,8 @@ def count_tokens(docs: DataFrame, cache: str, tokenizer: str, text: str = "text"
     digest = content_digest(content, counter(tokenizer).ignores_spaces)
     digests = docs.select(digest.alias("digest"), content.alias("content"))
     known = _read_cache(docs, cache, version)
-    misses = digests.join(known, "digest", "left_anti").dropDuplicates(["digest"])
+    # Copies go before anything is shuffled, so a text with very many makes no large task.
+    misses = digests.dropDuplicates(["digest"]).join(known, "digest", "left_anti")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = counter(tokenizer)
