@@ -3,7 +3,8 @@
 Every element gets a density: its characters for each tag in it, lowered where much of the
 text is links.  Articles are where dense elements lie side by side, so the element whose
 children's densities have the largest sum holds the article.  The least density on the way
-from the page body down to it is the threshold for what counts as text beside it.
+from the page body down to it is the threshold for what counts as text beside it.  Many pages
+have no element around the whole article; there, the sections beside it belong to it as well.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
     q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
 #: Elements that hold blocks: only these can be the article.
 CONTAINERS = frozenset("body main article section div td th center blockquote dd li".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that follow each other within a section.
+PROSE = HEADINGS | frozenset("p ul ol dl li dt dd blockquote pre table figure".split())
+#: Characters, without spaces, from which a block with few links is running text.
+RUNNING_TEXT = 100
 #: An opening tag on the left ends an open element on the right, as far up as the stoppers.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -100,34 +106,43 @@ def _in_order(root: Element) -> list[Element]:
     return found
 
 
-def _measure(elements: list[Element], body: Element) -> None:
-    for e in reversed(elements):
-        for part in e.parts:
-            if isinstance(part, str):
-                e.chars += len("".join(part.split()))
-            elif not part.out:
-                e.chars += part.chars
-                e.tags += part.tags + 1
-                e.link_chars += part.link_chars
-                e.link_tags += part.link_tags + (part.tag == "a")
-        if e.tag == "a":
-            e.link_chars = e.chars
-    share = body.link_chars / max(1, body.chars)
-    for e in elements:
-        if not e.chars:
-            continue
+def _count(e: Element) -> None:
+    for part in e.parts:
+        if isinstance(part, str):
+            e.chars += len("".join(part.split()))
+        elif not part.out:
+            e.chars += part.chars
+            e.tags += part.tags + 1
+            e.link_chars += part.link_chars
+            e.link_tags += part.link_tags + (part.tag == "a")
+    if e.tag == "a":
+        e.link_chars = e.chars
+
+
+def _set_density(e: Element, share: float) -> None:
+    if e.chars:
         links, tags = max(1, e.link_chars), max(1, e.tags)
         base = math.log(e.chars / max(1, e.chars - e.link_chars) * e.link_chars + share * e.chars + math.e)
         e.density = e.chars / tags * math.log(1 + e.chars / links * tags / max(1, e.link_tags)) / base
+
+
+def _measure(elements: list[Element], body: Element) -> float:
+    """Set all densities; gives the share of links in the page's text."""
+    for e in reversed(elements):
+        _count(e)
+    share = body.link_chars / max(1, body.chars)
+    for e in elements:
+        _set_density(e, share)
     for e in elements:
         e.total = sum(p.density for p in e.parts if isinstance(p, Element))
+    return share
 
 
-def _article(root: Element) -> tuple[Element, float]:
-    """The element that holds the article, and the threshold density."""
+def _article(root: Element) -> tuple[list[Element], float]:
+    """The elements that make up the article, in page order, and the threshold density."""
     elements = _in_order(root)
     body = next((e for e in elements if e.tag == "body"), root)
-    _measure(elements, body)
+    share = _measure(elements, body)
     parents = {id(p): e for e in elements for p in e.parts if isinstance(p, Element)}
     best = max((e for e in elements if e.tag in CONTAINERS), key=lambda e: e.total, default=body)
     path = [best]
@@ -135,7 +150,65 @@ def _article(root: Element) -> tuple[Element, float]:
         path.append(parents[id(path[-1])])
     threshold = min(e.density for e in path)
     whole = [e for e in path if e.tag in ("article", "main")]
-    return (whole[0] if whole else best), threshold
+    return (whole[:1] or _sections(path, threshold, share)), threshold
+
+
+def _blocks(e: Element, path: set[int], share: float) -> list[Element]:
+    """The blocks right inside an element; text between them counts as a paragraph."""
+    found, run = [], None
+    for part in e.parts:
+        if isinstance(part, str) or part.tag in INLINE and id(part) not in path:
+            if run is None:
+                run = Element("p")
+                found.append(run)
+            run.parts.append(part)
+        else:
+            run = None
+            found.append(part)
+    for block in found:
+        if block.tag == "p" and not block.chars:
+            _count(block)
+            _set_density(block, share)
+    return [block for block in found if not block.out and block.chars]
+
+
+def _sections(path: list[Element], threshold: float, share: float) -> list[Element]:
+    """The best element and the text beside it, from the title to the end of the last section.
+
+    Blocks as dense as the threshold and paragraphs of running text count as text.  What lies
+    between them does too, as do the page's title in front, short paragraphs right beside them
+    and short sections with a heading of their own behind.
+    """
+    best, above = path[0], {id(e) for e in path[1:]}
+    blocks, waiting = [], [(path[-1], None)]
+    while waiting:
+        e, parent = waiting.pop()
+        whole = e is best or id(e) not in above and (e.density >= threshold or _is_menu(e, threshold))
+        if whole or not any(isinstance(p, Element) and (p.tag not in INLINE or id(p) in above) for p in e.parts):
+            blocks.append((e, parent))
+        else:
+            waiting.extend((block, e) for block in reversed(_blocks(e, above, share)))
+
+    def joined(i: int) -> bool:
+        """Whether a block and the next are paragraphs of one section."""
+        (one, parent), (other, same) = blocks[i:i + 2]
+        return parent is same and one.tag in PROSE and other.tag in PROSE
+
+    text = [i for i, (e, _) in enumerate(blocks) if e is best or e.density >= threshold
+            or e.chars >= RUNNING_TEXT and e.link_chars < 0.3 * e.chars]
+    if not text:
+        return [best]
+    start, end = text[0], text[-1]
+    while start and joined(start - 1):
+        start -= 1
+    titles = [(e.tag, -i) for i, (e, _) in enumerate(blocks[:start]) if e.tag in HEADINGS]
+    if titles:
+        start = -min(titles)[1]
+    while end + 1 < len(blocks) and (blocks[end + 1][0].tag in HEADINGS or joined(end)):
+        end += 1
+    while end > text[-1] and (blocks[end][0].tag in HEADINGS or _is_menu(blocks[end][0], threshold)):
+        end -= 1
+    return [e for e, _ in blocks[start:end + 1]]
 
 
 def _is_menu(e: Element, threshold: float) -> bool:
@@ -158,7 +231,7 @@ def main_text(html: str | None) -> str:
             blocks.append(text)
         line.clear()
 
-    waiting: list = [article]
+    waiting: list = article[::-1]
     while waiting:
         part = waiting.pop()
         if part is None:

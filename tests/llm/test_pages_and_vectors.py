@@ -23,6 +23,17 @@ def test_main_text():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_article_over_several_sections():
+    def section(word, paragraphs, length):
+        return "<div>" + f"<p>{word * (length // len(word))}</p>" * paragraphs + "</div>"
+
+    page = ("<body><div>Hello guest</div><h1>Title</h1>" + section("one", 5, 500) + section("two", 5, 500)
+            + section("three", 2, 150) + "<div><h2>End</h2><p>Short.</p></div><div>All rights reserved</div></body>")
+    lines = main_text(page).split("\n")
+    assert [line[:5] for line in lines] == ["Title"] + ["oneon"] * 5 + ["twotw"] * 5 + ["three"] * 2 + ["End", "Short"]
+    assert main_text("<body><div></div></body>") == ""
+
+
 def test_every_page_gets_a_text(spark):
     pages = spark.createDataFrame([(1, PAGE, "x"), (1, PAGE, "x"), (2, None, "x"), (3, "", None)], "page_id long, html string, text string")
     rows = extract_text(pages).collect()
