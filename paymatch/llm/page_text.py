@@ -18,8 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may stand in the head; any other begins the body.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template head html".split())
 #: Elements whose text is never part of an article.
-LEFT_OUT = frozenset("""head script style noscript template nav header footer aside form button select
+LEFT_OUT = frozenset("""head title script style noscript template nav header footer aside button select
     textarea iframe object svg math canvas audio video dialog menu""".split())
 #: Elements that run inside a line of text; all others begin and end a block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
@@ -37,9 +39,9 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 CLOSES |= dict.fromkeys("""address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4
     h5 h6 header hr main menu nav ol p pre section table ul""".split(), {"p"})
 STOPPERS = frozenset("html body table ul ol dl td th div article section main button".split())
-#: Words in class, id or role that mark what surrounds an article.
+#: Words in class, id or role that mark what surrounds an article, unless they say what a layout has or lacks.
 _BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|overlay"
+    r"(?:^|(?<!\bhas)(?<!_has)(?<!\bno)(?<!_no)(?<!\bwith)(?<!_with)(?<!\bwithout)(?<!_without)[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|overlay"
     r"|nav\w*|menu|breadcrumbs?|sidebar|widget|footer|masthead|comments?|replies|disqus|respond|related|share|sharing"
     r"|social|newsletter|subscribe|signup|login|search|pagination|pager|complementary|contentinfo|dialog|alert)(?:$|[\s_-])",
     re.I)
@@ -49,10 +51,10 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 class Element:
     """A node of the page with the counts that its density needs."""
 
-    __slots__ = ("tag", "parts", "out", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parts", "out", "marked", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, out: bool = False):
-        self.tag, self.out, self.parts = tag, out, []
+    def __init__(self, tag: str, out: bool = False, marked: bool = False):
+        self.tag, self.out, self.marked, self.parts = tag, out, marked, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -66,6 +68,8 @@ class _Tree(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body") and len(self.open) > 1 and self.open[1].tag == "body":
             return
+        if tag == "body" or tag not in IN_HEAD:
+            self.end_head(tag == "body")
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in CLOSES.get(tag, ()):
                 del self.open[i:]
@@ -76,9 +80,9 @@ class _Tree(HTMLParser):
             return
         attributes = dict(attrs)
         marks = " ".join(attributes.get(a) or "" for a in ("class", "id", "role"))
-        out = (tag in LEFT_OUT or "hidden" in attributes or bool(_HIDDEN.search(attributes.get("style") or ""))
-               or tag not in ("body", "main", "article") and bool(marks and _BOILERPLATE.search(marks)))
-        element = Element(tag, out)
+        out = tag in LEFT_OUT or "hidden" in attributes or bool(_HIDDEN.search(attributes.get("style") or ""))
+        marked = tag == "form" or tag not in ("body", "main", "article") and bool(marks and _BOILERPLATE.search(marks))
+        element = Element(tag, out, marked)
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -92,7 +96,14 @@ class _Tree(HTMLParser):
                 del self.open[i:]
                 return
 
+    def end_head(self, always: bool) -> None:
+        """Close the head, whose end tag may be missing; what is open in it stays unless ``always``."""
+        if len(self.open) > 1 and self.open[1].tag == "head" and (always or len(self.open) == 2):
+            del self.open[1:]
+
     def handle_data(self, data):
+        if data.strip():
+            self.end_head(False)
         self.open[-1].parts.append(data)
 
 
@@ -106,6 +117,37 @@ def _in_order(root: Element) -> list[Element]:
     return found
 
 
+def _leave_out_marked(root: Element) -> None:
+    """Leave marked elements out, except those around the article.
+
+    These hold the main element or, without one, an article, where none lies in fewer marked
+    elements; or they hold most of the text of the main element, or else of the page, while no article
+    lies beside them.
+    """
+    elements = _in_order(root)
+    if not any(e.marked for e in elements):
+        return
+    depth, least = {id(root): 0}, {"main": math.inf, "article": math.inf}
+    for e in elements:
+        inside = depth[id(e)] + e.marked
+        if e.tag in least:
+            least[e.tag] = min(least[e.tag], inside)
+        depth.update((id(p), inside) for p in e.parts if isinstance(p, Element))
+    wanted = "main" if least["main"] < math.inf else "article"
+    chars, around = {}, set()
+    for e in reversed(elements):
+        inner = [p for p in e.parts if isinstance(p, Element) and not p.out]
+        chars[id(e)] = (sum(len("".join(p.split())) for p in e.parts if isinstance(p, str))
+                        + sum(chars[id(p)] for p in inner))
+        if e.tag == wanted and depth[id(e)] == least[wanted] or any(id(p) in around for p in inner):
+            around.add(id(e))
+    region = next((e for e in elements if e.tag == "main" and depth[id(e)] == least["main"]), root)
+    within = {id(e) for e in _in_order(region)}
+    for e in elements:
+        most = id(e) in within and least["article"] > depth[id(e)] and 2 * chars[id(e)] > chars[id(region)]
+        e.out = e.marked and id(e) not in around and not most
+
+
 def _count(e: Element) -> None:
     for part in e.parts:
         if isinstance(part, str):
@@ -140,6 +182,7 @@ def _measure(elements: list[Element], body: Element) -> float:
 
 def _article(root: Element) -> tuple[list[Element], float]:
     """The elements that make up the article, in page order, and the threshold density."""
+    _leave_out_marked(root)
     elements = _in_order(root)
     body = next((e for e in elements if e.tag == "body"), root)
     share = _measure(elements, body)

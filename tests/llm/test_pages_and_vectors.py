@@ -34,6 +34,17 @@ def test_article_over_several_sections():
     assert main_text("<body><div></div></body>") == ""
 
 
+def test_wrappers_and_open_heads_keep_the_article():
+    article = "<article><h1>Title</h1><p>Text.</p></article>"
+    comments = f"<div id='comments'><article><p>{'Reply. ' * 50}</p></article></div>"
+    for start in ("<div class='has-sidebar'>", "<div class='content-sidebar-wrap'>", "<div class='no-comments'><main>", "<form id='page'>"):
+        assert main_text(f"<body>{start}{article}{comments}") == "Title\nText."
+    assert main_text(f"<body>{article}{comments}") == "Title\nText."
+    assert main_text("<div class='page-search'><p>Most of the text.</p></div><div class='share'>Share</div>") == "Most of the text."
+    for page in ("<head><title>T</title><body><p>Text.", "<head><title>T</title><p>Text.", "<head><title>T</title>Text."):
+        assert main_text(page) == "Text."
+
+
 def test_every_page_gets_a_text(spark):
     pages = spark.createDataFrame([(1, PAGE, "x"), (1, PAGE, "x"), (2, None, "x"), (3, "", None)], "page_id long, html string, text string")
     rows = extract_text(pages).collect()
