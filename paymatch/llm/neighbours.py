@@ -3,6 +3,8 @@
 Vectors are clustered into lists of similar length; one that lies near the border of clusters
 is kept in several.  A query walks a graph of the cluster centres, kept in memory, to the
 lists whose centres are hardly farther than the nearest, and is compared with their vectors.
+Outliers and small groups may have a centre of their own; then the nearest lists that hold
+enough vectors together count as the nearest.
 """
 
 from __future__ import annotations
@@ -21,8 +23,10 @@ SAMPLE_ROWS, MAX_LISTS = 20_000, 256
 LIST_SIZE = 512
 #: A vector also joins lists whose centre is farther than its nearest by this share at most.
 BORDER, COPIES = 0.02, 4
-#: A query opens lists whose centre is farther than its nearest by this share at most.
+#: A query opens lists whose centre is farther by this share at most than the nearest ones that hold enough.
 REACH = 0.25
+#: The nearest centres that a walk goes on from at least.
+BEAM = 16
 #: Vectors and queries that one task compares at a time.
 VECTOR_BLOCK, QUERY_BLOCK = 1024, 4096
 
@@ -48,17 +52,29 @@ def balanced_centres(sample: np.ndarray, k: int, rounds: int = 12) -> np.ndarray
 
 
 class CentreGraph:
-    """Cluster centres, each linked with its nearest ones and a few far ones."""
+    """Cluster centres, each linked with its nearest ones and a few far ones.
 
-    def __init__(self, centres: np.ndarray, links: int = 16):
+    ``widths`` are the mean distances of the sample's vectors from their centres.
+    """
+
+    def __init__(self, centres: np.ndarray, sample: np.ndarray, links: int = 16):
         self.centres = centres
+        far = _squares(sample, centres)
+        nearest = far.argmin(1)
+        self.widths = (np.bincount(nearest, np.sqrt(far.min(1)), len(centres))
+                       / np.maximum(1, np.bincount(nearest, minlength=len(centres))))
         near = np.argsort(_squares(centres, centres), 1, kind="stable")[:, 1:links + 1]
         far = np.random.default_rng(5).integers(0, len(centres), (len(centres), 4))
         follow = (np.arange(len(centres)) + 1) % len(centres)  # a ring: every centre can be reached
         self.links = np.hstack([near, far, follow[:, None]])
 
-    def within(self, vector: np.ndarray, reach: float) -> np.ndarray:
-        """Centres at most ``1 + reach`` times as far as the nearest, found by walking the graph."""
+    def within(self, vector: np.ndarray, reach: float, held: np.ndarray, least: int) -> np.ndarray:
+        """Centres hardly farther than the nearest ones, found by walking the graph.
+
+        The nearest ones are as many as it takes to hold ``least`` vectors, of which each list
+        has ``held``; the others are at most ``1 + reach`` times as far as the last of them.  A
+        vector close to a centre counts as far from it as that list's vectors are on average.
+        """
         distances = np.full(len(self.centres), np.inf)
         fresh = np.array([0])
         walked = np.zeros(len(self.centres), bool)
@@ -67,9 +83,18 @@ class CentreGraph:
             seen = np.unique(np.append(self.links[fresh], fresh))
             seen = seen[np.isinf(distances[seen])]
             distances[seen] = np.sqrt(np.square(self.centres[seen] - vector).sum(1))
-            limit = distances.min() * (1 + reach) + 1e-12
-            fresh = np.flatnonzero(~walked & (distances <= limit))
-        return np.flatnonzero(distances <= distances.min() * (1 + reach) + 1e-12)
+            nearest = distances.argmin()
+            if held[nearest] >= least:
+                enough = max(distances[nearest], self.widths[nearest])
+            else:
+                order = np.argsort(distances, kind="stable")
+                last = np.searchsorted(held[order].cumsum(), least)
+                enough = max(np.append(distances[order], np.inf)[last], self.widths[order[:last + 1]].max())
+            limit = enough * (1 + reach) + 1e-12
+            # Some farther centres are walked too: the way to the nearest may lead over them.
+            beam = np.sort(distances)[:BEAM][-1]
+            fresh = np.flatnonzero(~walked & (distances <= max(limit, beam)) & np.isfinite(distances))
+        return np.flatnonzero(distances <= limit)
 
 
 def usable(vector: Column, dimensions: int) -> Column:
@@ -102,7 +127,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, samp
     distance in double precision), ties by vec_id.  A vector is never its own neighbour: rows
     with the query's vec_id are passed over, and rows that repeat a vec_id count once.  Vectors
     that are null, zero, of another length than most of the sample or hold null or non-finite
-    numbers take no part.  If there are fewer vectors than ``k`` all that were found are given.
+    numbers take no part.  A query gets fewer than ``k`` only if there are no more vectors.
     The centres come from ``sample_rows`` vectors at most; every vector is in a list.
     """
     def rows(table: DataFrame) -> DataFrame:
@@ -120,7 +145,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, samp
     sample = np.array([r["vector"] for r in chosen.orderBy("vec_id").limit(2 * sample_rows).collect()], np.float64)
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], out)
-    graph = CentreGraph(balanced_centres(sample, int(np.clip(total // LIST_SIZE, 1, min(MAX_LISTS, len(sample))))))
+    n_lists = int(np.clip(total // LIST_SIZE, 1, min(MAX_LISTS, len(sample))))
+    graph = CentreGraph(balanced_centres(sample, n_lists), sample)
     sent = vectors.sparkSession.sparkContext.broadcast(graph)
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,7 +161,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, samp
 
     def open_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lists = [sent.value.within(np.asarray(v, np.float64), reach) for v in batch["vector"]]
+            lists = [sent.value.within(np.asarray(v, np.float64), reach, held, k + 1) for v in batch["vector"]]
             yield batch.iloc[np.repeat(np.arange(len(batch)), [len(x) for x in lists])].assign(list=np.concatenate(lists))
 
     kind = "vec_id long, vector array<double>, list int"
@@ -144,6 +170,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, samp
                       "posting-lists")
     asked = rows(queries).where(usable(F.col("vector"), common["n"])).dropDuplicates(["vec_id"])
     sizes = {r["list"]: r["count"] for r in postings.groupBy("list").count().collect()}  # MAX_LISTS rows
+    once = postings.groupBy("vec_id").agg(F.min("list").alias("list")).groupBy("list").count().collect()
+    held = np.zeros(len(graph.centres), np.int64)  # vectors, each in one of its lists
+    for r in once:
+        held[r["list"]] = r["count"]
     blocks = F.array(*(F.lit(-(-sizes.get(i, 0) // VECTOR_BLOCK)) for i in range(len(graph.centres))))
     query_blocks = -(-asked.count() // QUERY_BLOCK)
     n_blocks = F.get(blocks, F.col("list"))

@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from paymatch.llm import neighbours
 from paymatch.llm.neighbours import nearest_neighbours
 from paymatch.llm.page_text import extract_text, main_text
 from paymatch.llm.url_filter import judge_urls
@@ -85,3 +86,22 @@ def test_neighbours_match_brute_force(spark):
     assert len(found) == 60 and hits >= 0.9 * 600
     assert [found[100][i][0] for i in range(1, 11)] == list(range(101, 111))
     assert nearest_neighbours(vectors.limit(0), vectors).count() == 0
+
+
+def test_outliers_and_small_groups_get_all_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 20)  # many lists for few vectors
+    rng = np.random.default_rng(3)
+    groups = np.repeat(rng.standard_normal((40, 8)) * 30, 5, 0) + rng.standard_normal((200, 8)) * 0.01
+    clusters = np.repeat(rng.standard_normal((6, 8)) * 10, 200, 0) + rng.standard_normal((1200, 8))
+    points = np.vstack([groups, rng.standard_normal((40, 8)) * 60, clusters])
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(vectors, vectors.where("vec_id < 240 or vec_id % 20 = 0")).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    assert len(found) == 240 + 60 and {len(v) for v in found.values()} == {10}
+    hits = 0
+    for query, near in found.items():
+        distance = np.square(points - points[query]).sum(1)
+        distance[query] = np.inf
+        hits += len(near & set(np.argsort(distance)[:10].tolist()))
+    assert hits >= 0.9 * 3000, hits
