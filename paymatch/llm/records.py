@@ -8,7 +8,7 @@ A record file is a run of frames, one for each document:
     masked checksum of the payload        unsigned 32-bit
 
 All numbers are little-endian.  A payload is the document id (signed 64-bit), the width of
-an id in bytes (2 or 4, one byte) and the ids.  The checksum is CRC-32, masked as
+an id in bytes (2 or 4, one byte; 128 more if the document id is missing) and the ids.  The checksum is CRC-32, masked as
 ``rotate_right(crc, 15) + 0xa282ead8`` so that frames inside payloads stay distinguishable.
 
 The index is a Parquet table with one row for each record; it names only files of tasks
@@ -36,6 +36,8 @@ INDEX = ("doc_id long, file_no int, file string, position long, size long, "
 CHUNK = 8 << 20
 #: Layouts of a frame's head and of the start of a payload, and their sizes.
 HEAD, HEAD_SIZE, PAYLOAD, PAYLOAD_SIZE = "<QI", 12, "<qB", 9
+#: Added to the width where the document id is missing.
+NO_ID = 128
 
 
 def masked(crc: int) -> int:
@@ -43,17 +45,18 @@ def masked(crc: int) -> int:
     return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def frame(doc_id: int, ids: bytes) -> bytes:
+def frame(doc_id: int | None, ids: bytes) -> bytes:
     """One record; ``ids`` are little-endian unsigned 32-bit numbers."""
     wide = np.frombuffer(ids, "<u4")
     width = 2 if not len(wide) or wide.max() < 1 << 16 else 4
-    payload = struct.pack(PAYLOAD, doc_id, width) + (wide.astype("<u2").tobytes() if width == 2 else ids)
+    start = struct.pack(PAYLOAD, 0, width | NO_ID) if doc_id is None else struct.pack(PAYLOAD, doc_id, width)
+    payload = start + (wide.astype("<u2").tobytes() if width == 2 else ids)
     length = struct.pack("<Q", len(payload))
     return b"".join([length, struct.pack("<I", masked(zlib.crc32(length))),
                      payload, struct.pack("<I", masked(zlib.crc32(payload)))])
 
 
-def unframe(data: memoryview) -> tuple[int, bytes]:
+def unframe(data: memoryview) -> tuple[int | None, bytes]:
     """Document id and ids of one record; raises if a checksum does not fit."""
     length, check = struct.unpack_from(HEAD, data)
     payload = data[HEAD_SIZE:HEAD_SIZE + length]
@@ -62,6 +65,8 @@ def unframe(data: memoryview) -> tuple[int, bytes]:
     if struct.unpack_from("<I", data, HEAD_SIZE + length)[0] != masked(zlib.crc32(payload)):
         raise ValueError("damaged record: its content does not fit its checksum")
     doc_id, width = struct.unpack_from(PAYLOAD, payload)
+    if width & NO_ID:
+        doc_id, width = None, width - NO_ID
     ids = payload[PAYLOAD_SIZE:]
     return doc_id, np.frombuffer(ids, "<u2").astype("<u4").tobytes() if width == 2 else bytes(ids)
 
@@ -71,8 +76,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) ->
 
     Each task writes one file of its range of ids into the shared ``folder``; the index goes
     to ``folder/index`` and is returned.  Every document ends with ``end_id``; a null or
-    empty text is that id alone.  Rows with a null doc_id raise, repeated ids are written
-    once for each row, in any order among themselves.  Other columns are ignored.
+    empty text is that id alone.  Rows with a null doc_id come first; they and repeated ids are
+    written once for each row, in any order among themselves.  Other columns are ignored.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer), struct.pack("<I", end_id)
@@ -101,7 +106,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int) ->
 
     spark = docs.sparkSession
     rows = (docs.select(F.col("doc_id").cast("long"), "text")
-            .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+            .repartitionByRange("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).sortWithinPartitions("doc_id"))
     rows.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 

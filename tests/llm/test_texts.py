@@ -59,6 +59,15 @@ def test_records_come_back_as_written(spark):
     assert index.count() == len(ODD_TEXTS)
 
 
+def test_records_without_an_id_come_first(spark):
+    folder = shared_folder(spark, "test-records")
+    docs = spark.createDataFrame([(-5, "a"), (None, "b c"), (7, "d"), (None, None), (0, "e")], "doc_id long, text string")
+    rows = sorted(read_records(write_records(docs, folder, BYTES, end_id=2), folder).collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in rows] == [None, None, -5, 0, 7]
+    texts = [struct.pack(f"<{len(ids)}I", *ids) for ids in ([*encoded(BYTES, t), 2] for t in ("b c", None))]
+    assert sorted(bytes(r["ids"]) for r in rows[:2]) == sorted(texts)
+
+
 def test_damaged_record_is_noticed():
     record = bytearray(frame(5, struct.pack("<3I", 1, 2, 70000)))
     assert unframe(memoryview(record)) == (5, struct.pack("<3I", 1, 2, 70000))
