@@ -111,8 +111,9 @@ def find_personal_data(docs: DataFrame, text: str = "text", column: str = "perso
 def mask_personal_data(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:
     """Replace confirmed spans of at least the score ``least`` by their kind, as in ``<email>``.
 
-    Where kinds overlap, the span that starts first is masked, of those the longest.  A null
-    text stays null; nothing else changes.
+    Where kinds overlap, the span that starts first is masked, of those the longest; what
+    another span has beyond its end is masked as that kind.  A null text stays null; nothing
+    else changes.
     """
     spans = "__personal_data"
     content = F.col(f"`{text}`")
@@ -120,8 +121,8 @@ def mask_personal_data(docs: DataFrame, text: str = "text", least: float = 0.5)
                           lambda a, b: F.when(a.start != b.start, a.start - b.start).otherwise(b.end - a.end))
     masked = F.aggregate(
         chosen, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        lambda done, s: F.when(s.start < done.at, done).otherwise(F.struct(
-            s.end.alias("at"), F.concat(done.text, F.substring(content, done.at + 1, s.start - done.at),
+        lambda done, s: F.when(s.end <= done.at, done).otherwise(F.struct(
+            s.end.alias("at"), F.concat(done.text, F.substring(content, done.at + 1, F.greatest(s.start - done.at, F.lit(0))),
                                         F.lit("<"), s.kind, F.lit(">")).alias("text"))),
         lambda done: F.concat(done.text, F.substring(content, done.at + 1, F.length(content))))
     return (find_personal_data(docs, text, spans)

@@ -148,6 +148,12 @@ def test_personal_data(spark):
     assert masked[3] == "card <card>, not 4111 1111 1111 1112" and masked[6] is None and masked[5] == "\U0001f600 <email>"
 
 
+def test_overlapping_personal_data_is_masked_to_its_end(spark):
+    # Made up for the test: the card number's span starts at the last digit of the address.
+    texts = ["at 10.0.0.0 4111 1111 1111 1111 end"]
+    assert mask_personal_data(documents(spark, texts)).first()["text"] == "at <ip><card> end"
+
+
 def test_toxicity_on_held_out_rows(spark):
     rnd = random.Random(1)
     plain = [f"wort{i}" for i in range(300)]
