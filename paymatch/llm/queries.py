@@ -17,7 +17,7 @@ from paymatch.llm.similar_sets import near_duplicates
 from paymatch.llm.storage import shared_folder
 from paymatch.llm.token_counts import count_tokens
 from paymatch.llm.url_filter import judge_urls
-from paymatch.plans.tables import read_table, work_dir
+from paymatch.plans.tables import checkpoint_root, read_table
 
 
 def tokenizer_file(name: str) -> str:
@@ -47,9 +47,13 @@ def token_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens of every document, and whether it is longer than a training sequence."""
+    """Tokens of every document, and whether it is longer than a training sequence.
+
+    All runs share one cache, so texts that an earlier run counted are not encoded again.
+    """
     docs = read_table(spark, tables_dir, "documents")
-    counted = count_tokens(docs, work_dir(spark, "token-counts"), tokenizer_file("word_bpe_49k.json"))
+    cache = f"{checkpoint_root(spark)}/paymatch/token-counts"
+    counted = count_tokens(docs, cache, tokenizer_file("word_bpe_49k.json"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
 
 

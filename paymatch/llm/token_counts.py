@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ def _read_cache(docs: DataFrame, cache: str, version: str) -> DataFrame:
     schema = "digest binary, version string, n_tokens long"
     spark = docs.sparkSession
     try:
-        rows = spark.read.schema(schema).parquet(cache)
+        rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(cache)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -39,8 +40,9 @@ def count_tokens(docs: DataFrame, cache: str, tokenizer: str, text: str = "text"
 
     Counts are looked up in the Parquet folder ``cache`` by the digests of the normalised
     text and of the tokenizer's file.  Only distinct texts without a stored count are
-    encoded, and their counts are appended to the cache.  A folder that does not exist is an
-    empty cache; one that exists but cannot be read raises.
+    encoded, and their counts are added to the cache, in a folder of their own, so that several
+    runs may share one cache at a time.  A folder that does not exist is an empty cache; one
+    that exists but cannot be read raises.
 
     A null text counts like the empty one: no token, no byte.  Repeated rows stay, other
     columns pass through unchanged (``n_tokens`` and ``n_bytes`` are replaced).
@@ -61,7 +63,7 @@ def count_tokens(docs: DataFrame, cache: str, tokenizer: str, text: str = "text"
                 [batch.column("digest"), pa.array([version] * len(counts), pa.string()), pa.array(counts, pa.int64())],
                 ["digest", "version", "n_tokens"])
 
-    misses.mapInArrow(encode, known.schema).write.mode("append").parquet(cache)
+    misses.mapInArrow(encode, known.schema).write.parquet(f"{cache}/load={uuid.uuid4().hex}")
     # Two loads at once may both store a text: keep one count for each digest.
     counts = _read_cache(docs, cache, version).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     key = "__content_digest"

@@ -14,10 +14,12 @@ from paymatch.llm import toxicity
 from paymatch.llm.decontamination import drop_leaked, find_leaks
 from paymatch.llm.packing import pack_sequences
 from paymatch.llm.personal_data import find_personal_data, mask_personal_data
+from paymatch.llm.queries import document_token_counts
 from paymatch.llm.records import read_records, unframe, frame, write_records
 from paymatch.llm.similar_sets import near_duplicates
 from paymatch.llm.storage import shared_folder
 from paymatch.llm.token_counts import count_tokens
+from paymatch.plans.tables import checkpoint_root
 
 BYTES, WORDS = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "word_bpe_49k.json"))
 ODD_TEXTS = [None, "", " ", "a", "a  b\n\n c\t", "it's  12,5 €…", "x<|endoftext|> y  <|endoftext|>", "ÄÖ ΣΑΣ é 漢字",
@@ -48,6 +50,17 @@ def test_token_counts_and_their_cache(spark, scratch):
     assert count_tokens(docs.limit(0), os.path.join(scratch, "none"), WORDS).count() == 0
 
 
+def test_later_runs_find_the_counts_of_earlier_ones(spark, scratch):
+    documents(spark, ODD_TEXTS).write.parquet(f"{scratch}/documents.parquet")
+    seen = []
+    for _ in range(2):
+        rows = document_token_counts(spark, scratch).collect()
+        assert {r["doc_id"]: r["n_tokens"] for r in rows} == {i: len(encoded(WORDS, t)) for i, t in enumerate(ODD_TEXTS)}
+        stored = spark.read.option("recursiveFileLookup", True).parquet(f"{checkpoint_root(spark)}/paymatch/token-counts*")
+        seen.append(stored.count())
+    assert seen[0] == seen[1]
+
+
 def test_records_come_back_as_written(spark):
     folder = shared_folder(spark, "test-records")
     index = write_records(documents(spark, ODD_TEXTS), folder, BYTES, end_id=2)
