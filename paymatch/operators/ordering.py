@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paymatch.plans.tables import work_dir
 
-def global_rank(df: DataFrame, order: list[str], bucket: Column, name: str = "rank") -> DataFrame:
+#: ``monotonically_increasing_id`` holds the row's place in its partition in so many low bits.
+_PLACE_BITS = 33
+
+
+def global_rank(df: DataFrame, order: list[str], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
 
-    ``bucket`` cuts the rows into bounded groups and must rise with ``order``, like
-    the hour of the timestamp that comes first in it.  A row's rank is its place in
-    its bucket plus the rows of all earlier buckets, so only the bucket counts meet
-    in one task, and the result does not depend on how rows are partitioned.
+    The rows are dealt out in ranges of all ``order`` columns, so many rows with the same
+    first value do not meet in one task, and written once under ``spark.checkpoint.dir``.
+    A row's rank is its place in its range plus the rows of all earlier ranges; only the
+    ranges' row counts meet in one task.
     """
-    rows = df.withColumn("_bucket", bucket)
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-               .select(F.col("_bucket").alias("_b"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return (rows.withColumn("_place", place).join(offsets, F.col("_bucket").eqNullSafe(F.col("_b")))
-            .withColumn(name, F.col("_offset") + F.col("_place")).drop("_bucket", "_b", "_offset", "_place"))
+    spark, path = df.sparkSession, work_dir(df.sparkSession, "ranked")
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("_at", F.monotonically_increasing_id()).write.parquet(path))
+    rows = (spark.read.parquet(path).withColumn("_range", F.shiftright("_at", _PLACE_BITS))
+            .withColumn("_place", F.col("_at").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    return (rows.join(offsets, "_range")
+            .withColumn(name, F.col("_offset") + F.col("_place") + 1).drop("_at", "_range", "_place", "_offset"))

@@ -27,12 +27,26 @@ def test_rank_keeps_every_row_over_many_partitions(spark):
         files = spark.range(20000).select(
             F.timestamp_seconds(1_770_000_000 + F.col("id") * 7919 % 500_000).alias("at"),
             F.concat(F.lit("/in/"), "id").alias("path"), F.repeat(F.lit("x"), 200).alias("wide"))
-        ranked = global_rank(files, ["at", "path"], F.date_trunc("hour", "at")).select("at", "path", "rank").collect()
+        ranked = global_rank(files, ["at", "path"]).select("at", "path", "rank").collect()
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
     assert [r["rank"] for r in sorted(ranked, key=lambda r: (r["at"], r["path"]))] == list(range(1, 20001))
 
 
+def test_files_of_one_moment_are_ranked_in_several_tasks(spark):
+    files = spark.range(20000).select(F.timestamp_seconds(F.lit(1_770_000_000)).alias("at"),
+                                      F.format_string("/in/%05d", F.col("id") * 7919 % 20000).alias("path"))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = global_rank(files, ["at", "path"])
+        tasks = ranked.groupBy(F.spark_partition_id()).count().collect()
+        assert max(t["count"] for t in tasks) < 10000
+        assert ranked.where(F.col("rank") != F.substring("path", 5, 5).cast("int") + 1).count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
 @pytest.mark.parametrize("value, number_format, shown", [
     ("1234567890123", "000000000000", "1234567890123"), ("42", "0000", "0042"),
     ("1.23456789012345", "General", "1.23456789012345"), ("1E-12", "General", "0.000000000001"),
