@@ -147,6 +147,24 @@ def test_leaks_with_replaced_words(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_is_searched_without_passing_through_the_driver(spark, monkeypatch):
+    def watched(fetch):
+        def run(frame, *args, **named):
+            assert not {"text", "item_words"} & set(frame.columns)
+            return fetch(frame, *args, **named)
+        return run
+
+    item = " ".join(f"q{i}" for i in range(20))
+    docs = documents(spark, [f"w{i} {item}" for i in range(1500)])  # more than one task joins
+    benchmark = spark.createDataFrame([(1, item), (2, item), (2, item + " more")], "item_id long, text string")
+    for name in ("toLocalIterator", "collect", "toPandas", "toArrow"):
+        monkeypatch.setattr(type(benchmark), name, watched(getattr(type(benchmark), name)))
+    found = find_leaks(docs, benchmark)
+    monkeypatch.undo()
+    assert {tuple(r) for r in found.collect()} == {(d, i, 1, 20, 20) for d in range(1500) for i in (1, 2)}
+    assert found.count() == 3000
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers; the card and account numbers are the usual public examples.
     texts = ["mail a.b@x.org_c@y.de now", "call +49 (30) 1234-567 or +1", "ip 10.0.0.255 and 10.0.0.256, 1.2.3.4.5.6.7.8",
