@@ -19,8 +19,8 @@ from itertools import chain, islice
 
 import regex
 
-#: Pieces remembered per worker, and the longest that is remembered.
-MEMO_PIECES = 600_000
+#: Pieces that a worker remembers before it begins to forget unused ones, and the longest remembered.
+MEMO_PIECES = 300_000
 MEMO_CHARS = 64
 
 #: A space in a run of white space, but neither its first nor last: the run may be one word.
@@ -51,12 +51,40 @@ def _cuts(config: dict) -> str | None:
     return None
 
 
+class Memo:
+    """Values of pieces met lately.
+
+    When ``young`` is full it becomes ``old``, and what was old is forgotten; pieces that are
+    still in use return from there, so frequent ones stay.
+    """
+
+    def __init__(self):
+        self.young, self.old = {}, {}
+
+    def values(self, pieces: list[str], encode: Callable[[list[str]], Iterable]) -> list:
+        """The value of every piece; ``encode`` gives those of new ones."""
+        distinct = set(pieces)
+        missing = [p for p in distinct if p not in self.young]
+        if not missing:
+            return [*map(self.young.__getitem__, pieces)]
+        if len(self.young) + len(missing) > MEMO_PIECES:
+            self.young, self.old = {}, self.young
+            missing = distinct
+        found = {p: self.old[p] for p in missing if p in self.old}
+        new = [p for p in missing if p not in found]
+        # Encoding may ask this memo for other pieces: it goes first.
+        encoded = [*encode(new)] if new else []
+        found.update(zip(new, encoded, strict=True))
+        self.young.update((p, v) for p, v in found.items() if len(p) <= MEMO_CHARS)
+        return [found[p] if p in found else self.young[p] for p in pieces]
+
+
 class Encoder:
     """Token ids as little-endian unsigned 32-bit numbers, for one tokenizer file."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        self._cut, self._special, self._memo, self._spaced = None, [], {}, {}
+        self._cut, self._special, self._memo, self._spaced = None, [], Memo(), Memo()
         if path.endswith(".model"):
             import sentencepiece
 
@@ -100,18 +128,18 @@ class Encoder:
         if self._cut is None or any(s in text for s in self._special):
             return self._whole(text)
         if self._cut == "at":
-            return self._join(self._remembered(self._memo, text.split(" "), self._values))
+            return self._join(self._memo.values(text.split(" "), self._values))
         if _LOOSE_SPACE.search(text):
             return self._join(self._words(self._split(text)))
         # Every space starts a word: cutting there is faster than finding the words.
         first, *rest = text.split(" ")
-        return self._join(chain(self._words(self._split(first)), self._remembered(self._spaced, rest, self._after_space)))
+        return self._join(chain(self._words(self._split(first)), self._spaced.values(rest, self._after_space)))
 
     def _values(self, pieces: list[str]) -> Iterable:
         return map(self._value, self._new(pieces))
 
-    def _words(self, words: list[str]) -> Iterable:
-        return self._remembered(self._memo, words, self._values)
+    def _words(self, words: list[str]) -> list:
+        return self._memo.values(words, self._values)
 
     def _after_space(self, pieces: list[str]) -> Iterable:
         """Values of pieces with a space in front of each."""
@@ -119,21 +147,6 @@ class Encoder:
         values = iter(self._words(list(chain.from_iterable(words))))
         return [self._join(islice(values, len(w))) for w in words]
 
-    def _remembered(self, memo: dict, pieces: list[str], encode: Callable[[list[str]], Iterable]) -> Iterable:
-        """The value of every piece; ``encode`` gives those that ``memo`` does not hold."""
-        distinct = set(pieces)
-        new = [p for p in distinct if p not in memo]
-        extra = {}
-        if new:
-            if len(memo) + len(new) > MEMO_PIECES:
-                memo.clear()
-                new = list(distinct)
-            for piece, value in zip(new, encode(new), strict=True):
-                (memo if len(piece) <= MEMO_CHARS else extra)[piece] = value
-        if extra:
-            return [extra[p] if p in extra else memo[p] for p in pieces]
-        return map(memo.__getitem__, pieces)
-
 
 class Counter(Encoder):
     """Like :class:`Encoder`, but gives the number of ids."""

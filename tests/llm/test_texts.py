@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paymatch.llm import toxicity
+from paymatch.llm import encoding, toxicity
 from paymatch.llm.decontamination import drop_leaked, find_leaks
 from paymatch.llm.packing import pack_sequences
 from paymatch.llm.personal_data import find_personal_data, mask_personal_data
@@ -201,3 +201,13 @@ def test_toxicity_on_held_out_rows(spark):
     odd = toxicity.score(documents(spark, [None, "", "you idiot"]), toxicity.fit(docs.drop("toxic").limit(0), docs.limit(0)))
     assert all(0 <= r["toxicity"] <= 1 for r in odd.collect())
     assert odd.where(F.col("toxicity") >= 0.5).count() == 0
+
+
+def test_ids_stay_right_while_pieces_are_forgotten(monkeypatch):
+    rng = random.Random(3)
+    texts = [t or "" for t in ODD_TEXTS] + [" ".join(f"w{rng.randrange(60)}x{rng.randrange(9)}" for _ in range(40)) for _ in range(60)]
+    for limit in (1, 20, 300):
+        monkeypatch.setattr(encoding, "MEMO_PIECES", limit)
+        for path in (BYTES, WORDS):
+            encode = encoding.Encoder(path)
+            assert [list(struct.unpack(f"<{len(i) // 4}I", i)) for i in map(encode, texts)] == [encoded(path, t) for t in texts]
