@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Amount text: optional '-', digits, optionally '.' with one or two digits.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # Plain decimal text: optional '-', digits, optional fraction of any length.
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Surrounding white space.
 EDGE_SPACE_PATTERN = r"^\s+|\s+$"
 
@@ -42,13 +42,13 @@ def plain_decimal(column: Column | str, data_type: str = AMOUNT_TYPE) -> Column:
 def compact_date(column: Column | str) -> Column:
     """YYYYMMDD text -> DATE when it is a real calendar date, else NULL."""
     c = _c(column)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "yyyyMMdd"))
 
 
 def iso_date(column: Column | str) -> Column:
     """YYYY-MM-DD text -> DATE when it is a real calendar date, else NULL."""
     c = _c(column)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.try_to_date(c, "yyyy-MM-dd"))
 
 
@@ -58,7 +58,7 @@ def seconds_of_day(column: Column | str) -> Column:
     h = F.substring(c, 1, 2).cast("int")
     m = F.substring(c, 3, 2).cast("int")
     s = F.substring(c, 5, 2).cast("int")
-    ok = c.rlike(r"^[0-9]{6}$") & (h < 24) & (m < 60) & (s < 60)
+    ok = c.rlike(r"^[0-9]{6}\z") & (h < 24) & (m < 60) & (s < 60)
     return F.when(ok, h * 3600 + m * 60 + s)
 
 
@@ -75,6 +75,12 @@ def strip_space(column: Column | str) -> Column:
     return F.regexp_replace(_c(column), EDGE_SPACE_PATTERN, "")
 
 
+def card_ending(column: Column | str) -> Column:
+    """The last four characters of a card number; NULL for shorter ones."""
+    c = _c(column)
+    return F.when(F.length(c) >= 4, F.substring(c, -4, 4))
+
+
 def is_blank(column: Column | str) -> Column:
     """True for NULL or text made only of white space."""
     c = _c(column)
@@ -84,4 +90,4 @@ def is_blank(column: Column | str) -> Column:
 def valid_rrn(column: Column | str) -> Column:
     """Exactly 12 digits and not the all-zero placeholder."""
     c = _c(column)
-    return F.coalesce(c.rlike(r"^[0-9]{12}$") & (c != PLACEHOLDER_RRN), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]{12}\z") & (c != PLACEHOLDER_RRN), F.lit(False))

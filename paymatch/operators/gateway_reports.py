@@ -251,7 +251,7 @@ def trailer_count_check(gateway: DataFrame) -> DataFrame:
         F.count_if(body).alias("body_rows"),
         F.max(F.when(is_t, F.struct("line_no", "gateway_record_sequence"))).alias("_t"))
     seq = F.col("_t.gateway_record_sequence")
-    count = F.when(seq.rlike(r"^[0-9]+$"), seq.try_cast("bigint"))
+    count = F.when(seq.rlike(r"^[0-9]+\z"), seq.try_cast("bigint"))
     status = (F.when(F.col("_t").isNull(), "missing_trailer")
               .when(F.col("trailer_count").isNull() | (F.col("trailer_count") != F.col("body_rows")), "mismatch")
               .otherwise("ok"))
@@ -279,7 +279,7 @@ def gateway_reasons(gateway: DataFrame) -> DataFrame:
     checks = [
         ("bad_record_type", ~F.coalesce(F.col("gateway_record_type") == "D", F.lit(False))),
         ("unknown_type", ~F.coalesce(F.col("gateway_transaction_message_type").isin(*GATEWAY_TYPE_CODES), F.lit(False))),
-        ("bad_amount", ~F.coalesce(F.col("gateway_transaction_amount").rlike(r"^[0-9]+\.[0-9]{2}$"), F.lit(False))),
+        ("bad_amount", ~F.coalesce(F.col("gateway_transaction_amount").rlike(r"^[0-9]+\.[0-9]{2}\z"), F.lit(False))),
         ("bad_rrn", ~valid_rrn("gateway_retrieval_reference_number")),
         ("bad_datetime", compact_date("gateway_local_date").isNull() | seconds_of_day("gateway_local_time").isNull()),
         ("no_merchant", is_blank("gateway_merchant_id")),

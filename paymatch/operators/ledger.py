@@ -10,13 +10,19 @@ the greatest row by the 73 source values in ledger order (NULL lowest).
 A small JSON manifest per batch (``<root>/batches/N.json``, written before the
 data) records which feed and source file the batch loads, so a stopped run
 can be resumed.
+
+Beside its rows a batch may bring two more tables, which count from the moment
+it is committed: ``<root>/files/batch_seq=N`` lists the files it loaded, and
+``<root>/retired/batch_seq=N`` the record keys whose rows up to this batch are
+no longer part of the ledger.  Its manifest may also withdraw an earlier batch,
+whose files then count as not loaded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,6 +97,8 @@ class Ledger:
     exported: tuple[DataFrame, DataFrame] | None = None
     #: Batches stored under ``root``, as rows of BATCHES_SCHEMA.
     listed: tuple[tuple, ...] = ()
+    #: What manifests of these batches say besides: the tables they bring, the batch they withdraw.
+    notes: dict[int, dict] = field(default_factory=dict)
 
     # ---- construction -------------------------------------------------
     @classmethod
@@ -99,7 +107,7 @@ class Ledger:
 
     @classmethod
     def _stored(cls, spark: SparkSession, root: str | None, listed: tuple[tuple, ...],
-                exported: tuple[DataFrame, DataFrame] | None = None) -> "Ledger":
+                exported: tuple[DataFrame, DataFrame] | None = None, notes: dict[int, dict] | None = None) -> "Ledger":
         """A ledger that reads all its stored batches as one scan, however many there are."""
         batches = spark.createDataFrame(list(listed), BATCHES_SCHEMA)
         folders = [f"{root}/data/batch_seq={seq}" for seq, _, _, _, committed in listed if committed]
@@ -113,7 +121,7 @@ class Ledger:
             history = spark.createDataFrame([], HISTORY_SCHEMA)
         if exported:
             history, batches = exported[0].unionByName(history), exported[1].unionByName(batches)
-        return cls(spark, history, batches, root, exported, listed)
+        return cls(spark, history, batches, root, exported, listed, notes or {})
 
     @classmethod
     def from_frames(cls, history: DataFrame, batches: DataFrame, root: str | None = None) -> "Ledger":
@@ -157,15 +165,39 @@ class Ledger:
         return cls._stored(spark, root, tuple(
             (seq, m.get("feed"), m.get("source_path"),
              dt.datetime.fromisoformat(m["written_at"]) if m.get("written_at") else None, seq in committed)
-            for seq, m in sorted(manifests.items())))
+            for seq, m in sorted(manifests.items())),
+            notes={seq: m["notes"] for seq, m in manifests.items() if m.get("notes") and seq in committed})
 
     # ---- reading -------------------------------------------------------
+    def _brought(self, table: str, columns: str) -> DataFrame | None:
+        """All rows of one of the tables that committed batches bring besides their rows."""
+        folders = [f"{self.root}/{table}/batch_seq={seq}" for seq, note in self.notes.items() if table in note.get("tables", ())]
+        if not folders:
+            return None
+        return (self.spark.read.schema(f"{columns}, batch_seq bigint").option("basePath", f"{self.root}/{table}")
+                .parquet(*folders))
+
     def committed_history(self) -> DataFrame:
-        return committed_rows(self.history, self.batches)
+        """Rows of committed batches, without those of retired keys."""
+        rows, retired = committed_rows(self.history, self.batches), self._brought("retired", "record_key string")
+        if retired is None:
+            return rows
+        last = retired.groupBy("record_key").agg(F.max("batch_seq").alias("_until")).withColumnRenamed("record_key", "_key")
+        return rows.join(last, (rows["record_key"] == last["_key"]) & (rows["batch_seq"] <= last["_until"]), "left_anti")
 
     def current(self, with_version: bool = False) -> DataFrame:
         """The current ledger (75 columns; ``batch_seq`` first if asked)."""
-        return current_view(self.history, self.batches, with_version)
+        latest = latest_per_key(self.committed_history())
+        return latest if with_version else latest.select(*LEDGER_COLUMNS)
+
+    def loaded_files(self) -> DataFrame:
+        """Paths (``path``) that committed batches loaded, except batches withdrawn since."""
+        withdrawn = [note["withdraws"] for note in self.notes.values() if note.get("withdraws") is not None]
+        paths = self.batches.where("committed and source_path is not null").select("batch_seq", F.col("source_path").alias("path"))
+        files = self._brought("files", "path string")
+        if files is not None:
+            paths = paths.unionByName(files)
+        return paths.where(~F.col("batch_seq").isin(withdrawn)).select("path").distinct()
 
     def next_batch_seq(self) -> int:
         """One more than the greatest batch number ever used, committed or not."""
@@ -174,9 +206,13 @@ class Ledger:
 
     # ---- writing -------------------------------------------------------
     def append(self, rows: DataFrame, feed: str, source_path: str | None = None,
-               written_at: dt.datetime | None = None) -> "Ledger":
+               written_at: dt.datetime | None = None, files: DataFrame | None = None,
+               retired: DataFrame | None = None, withdraws: int | None = None) -> "Ledger":
         """Write ``rows`` (ledger layout) as the next batch and commit it.
 
+        ``files`` (path) records the files it loads, ``retired`` (record_key) takes keys out of
+        the ledger, and ``withdraws`` names a batch whose files no longer count as loaded.
+
         The data is written with the default error-if-exists mode, so a batch
         folder is never overwritten; the committer's ``_SUCCESS`` marker is
         the commit.  Returns the ledger including the new batch, whose rows
@@ -186,18 +222,24 @@ class Ledger:
             raise ValueError("this ledger has no storage root to write to")
         seq = self.next_batch_seq()
         written_at = written_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self._write_manifest(seq, feed, source_path, written_at)
+        tables = {name: df for name, df in (("files", files), ("retired", retired)) if df is not None}
+        note = {k: v for k, v in (("tables", list(tables)), ("withdraws", withdraws)) if v not in (None, [])}
+        self._write_manifest(seq, feed, source_path, written_at, note)
+        for name, df in tables.items():
+            df.write.parquet(f"{self.root}/{name}/batch_seq={seq}")
         target = f"{self.root}/data/batch_seq={seq}"
         conform_to_schema(rows).write.parquet(target)
         path, fs = _jvm_fs(self.spark, target + "/_SUCCESS")
         if not fs.exists(path):
             raise RuntimeError(f"batch {seq} was written without a commit marker")
-        return Ledger._stored(self.spark, self.root, (*self.listed, (seq, feed, source_path, written_at, True)), self.exported)
+        return Ledger._stored(self.spark, self.root, (*self.listed, (seq, feed, source_path, written_at, True)), self.exported,
+                              self.notes | ({seq: note} if note else {}))
 
-    def _write_manifest(self, seq: int, feed: str, source_path: str | None, written_at: dt.datetime) -> None:
+    def _write_manifest(self, seq: int, feed: str, source_path: str | None, written_at: dt.datetime,
+                        note: dict | None = None) -> None:
         path, fs = _jvm_fs(self.spark, f"{self.root}/batches/{seq}.json")
         text = json.dumps({"batch_seq": seq, "feed": feed, "source_path": source_path,
-                           "written_at": written_at.isoformat()})
+                           "written_at": written_at.isoformat()} | ({"notes": note} if note else {}))
         out = fs.create(path, False)
         try:
             out.write(bytearray((text + "\n").encode("utf-8")))
@@ -212,6 +254,7 @@ class Ledger:
                         F.lit(nxt).cast("bigint").alias("next_batch_seq")))
 
     def compact(self, new_root: str) -> "Ledger":
-        """Write the current view as the single first batch of a new ledger."""
+        """Write the current view as the single first batch of a new ledger, which remembers the
+        files that were loaded."""
         fresh = Ledger.empty(self.spark, new_root)
-        return fresh.append(self.current(), feed="compaction", source_path=self.root)
+        return fresh.append(self.current(), feed="compaction", source_path=self.root, files=self.loaded_files())

@@ -5,13 +5,13 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paymatch.feeds import ACQUIRER_COLUMNS, ACQUIRER_TYPE_LABELS
 from paymatch.functions.codes import acquirer_type
-from paymatch.functions.parsing import PLACEHOLDER_RRN, AMOUNT_PATTERN, amount, iso_date, strip_space, valid_rrn
+from paymatch.functions.parsing import PLACEHOLDER_RRN, AMOUNT_PATTERN, amount, iso_date, plain_decimal, strip_space, valid_rrn
 
 SETTLED = "Settled"
 # Statuses the settlement feed may carry.
@@ -199,26 +199,56 @@ def merchant_name_variants(acquirer: DataFrame) -> DataFrame:
         "merchant_id", "n_rows", "n_raw_names", "n_names", "canonical_name")
 
 
-def normalize_rrn(acquirer: DataFrame) -> DataFrame:
-    """Repair RRNs damaged by spreadsheet rendering, or say why not.
+def repaired_rrn(column: Column | str) -> tuple[Column, Column]:
+    """A retrieval reference number as 12 digits, and what had to be done.
 
     First rule that applies: NULL 'missing'; 12 zeros 'placeholder'; 12
     digits 'ok'; 1-11 digits 'padded' (left-padded to 12); 1-12 digits and
     '.0' 'decimal_suffix'; text with 'E'/'e' 'exponent_lost'; else 'invalid'.
+    The number is NULL unless it is ok, padded or had a suffix.
     """
-    r = F.col("acquirer_retrieval_reference_number")
-    digits = F.regexp_extract(r, r"^([0-9]{1,12})\.0$", 1)
+    r = F.col(column) if isinstance(column, str) else column
+    digits = F.regexp_extract(r, r"^([0-9]{1,12})\.0\z", 1)
     status = (F.when(r.isNull(), "missing")
               .when(r == PLACEHOLDER_RRN, "placeholder")
-              .when(r.rlike(r"^[0-9]{12}$"), "ok")
-              .when(r.rlike(r"^[0-9]{1,11}$"), "padded")
-              .when(r.rlike(r"^[0-9]{1,12}\.0$"), "decimal_suffix")
+              .when(r.rlike(r"^[0-9]{12}\z"), "ok")
+              .when(r.rlike(r"^[0-9]{1,11}\z"), "padded")
+              .when(r.rlike(r"^[0-9]{1,12}\.0\z"), "decimal_suffix")
               .when(r.rlike("[Ee]"), "exponent_lost")
               .otherwise("invalid"))
     fixed = (F.when(status == "ok", r)
              .when(status == "padded", F.lpad(r, 12, "0"))
              .when(status == "decimal_suffix", F.lpad(digits, 12, "0")))
-    return acquirer.select("file_id", "row_no", r.alias("rrn_raw"), fixed.alias("rrn"), status.alias("rrn_status"))
+    return fixed, status
+
+
+def normalize_rrn(acquirer: DataFrame) -> DataFrame:
+    """Repair RRNs damaged by spreadsheet rendering, or say why not."""
+    fixed, status = repaired_rrn("acquirer_retrieval_reference_number")
+    return acquirer.select("file_id", "row_no", F.col("acquirer_retrieval_reference_number").alias("rrn_raw"),
+                           fixed.alias("rrn"), status.alias("rrn_status"))
+
+
+def currency_exposure(acquirer: DataFrame) -> DataFrame:
+    """Settled against cardholder amounts per pair of currencies and transaction type.
+
+    ``fx_difference`` sums, over rows whose three values parse, the settled amount less the
+    cardholder amount at the row's conversion rate, rounded half up to cents row by row.
+    Sums over nothing are NULL; equal currencies are shown too.
+    """
+    rows = distinct_rows(acquirer).where(F.col("acquirer_transaction_status") == SETTLED)
+    settled, cardholder = amount("acquirer_settled_amount"), amount("acquirer_cardholder_amount")
+    rate = plain_decimal("acquirer_conversion_rate", "decimal(19,12)")
+    converted = F.round(cardholder * rate, 2)
+    as_double = plain_decimal("acquirer_conversion_rate", "double")
+    return rows.groupBy(F.col("acquirer_settled_currency").alias("settled_currency"),
+                        F.col("acquirer_cardholder_currency").alias("cardholder_currency"),
+                        acquirer_type().alias("transaction_type")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(settled).cast("decimal(18,2)").alias("settled_amount"),
+        F.sum(cardholder).cast("decimal(18,2)").alias("cardholder_amount"),
+        F.min(as_double).alias("min_rate"), F.max(as_double).alias("max_rate"),
+        F.sum(settled - converted).cast("decimal(18,2)").alias("fx_difference"))
 
 
 def acquirer_reasons(acquirer: DataFrame) -> DataFrame:

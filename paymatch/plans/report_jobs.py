@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymatch.feeds import ACQUIRER_COLUMNS, GATEWAY_COLUMNS
-from paymatch.operators import approx, gateway_reports as gw, graph, model, reconciliation as rec, settlement as st
+from paymatch.operators import approx, card_testing, drift, gateway_reports as gw, graph, model, pairing
+from paymatch.operators import reconciliation as rec, settlement as st, timeline
 from paymatch.operators.ledger import committed_rows, current_view
 from paymatch.plans.tables import read_table, work_dir
 
@@ -54,6 +55,16 @@ def batch_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.batch_total_check(_acquirer(spark, tables_dir))
 
 
+def settlement_currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled against cardholder amounts per currency pair, with exchange differences."""
+    return st.currency_exposure(_acquirer(spark, tables_dir))
+
+
+def transaction_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each card transaction was authorised, sold, settled, refunded or disputed."""
+    return timeline.transaction_timeline(_gateway(spark, tables_dir), _acquirer(spark, tables_dir))
+
+
 def revenue_split_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settlement rows whose revenue shares do not add up."""
     return st.revenue_split_check(_acquirer(spark, tables_dir))
@@ -170,6 +181,16 @@ def amount_outliers_by_merchant(spark: SparkSession, tables_dir: str) -> DataFra
     return gw.amount_outliers_by_merchant(_gateway(spark, tables_dir))
 
 
+def card_testing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards on which declined small amounts lead up to an approved larger one."""
+    return card_testing.card_testing_runs(_gateway(spark, tables_dir))
+
+
+def feed_column_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each file's columns look different from those of the other files."""
+    return drift.feed_column_drift(_gateway(spark, tables_dir), _acquirer(spark, tables_dir))
+
+
 # ----------------------------------------------------------- estimates
 def approx_distinct_cards_per_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct cards per merchant."""
@@ -207,6 +228,16 @@ def fuzzy_rematch_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.fuzzy_rematch(_gateway(spark, tables_dir), _acquirer(spark, tables_dir))
 
 
+def assign_unmatched_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best free partner in the other feed for each sale without a counterpart."""
+    return pairing.assign_partners(_gateway(spark, tables_dir), _acquirer(spark, tables_dir))
+
+
+def combined_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settlements that are the sum of several purchases on one card."""
+    return pairing.combined_settlements(_gateway(spark, tables_dir), _acquirer(spark, tables_dir))
+
+
 def match_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current ledger by match state and transaction type."""
     return rec.match_status_summary(_current(spark, tables_dir))

@@ -1,5 +1,6 @@
 """Operators on documents, compared with plain calculations on small made-up rows."""
 
+import functools
 import os
 import random
 import re
@@ -32,8 +33,11 @@ def documents(spark, texts, extra="n_tokens long, ids string"):
     return spark.createDataFrame(rows, f"doc_id long, text string, {extra}").repartition(3)
 
 
+tokenizer = functools.cache(Tokenizer.from_file)
+
+
 def encoded(path, text):
-    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
+    return tokenizer(path).encode(text or "", add_special_tokens=False).ids
 
 
 def crc(ids):
