@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paymatch.llm import toxicity
 from paymatch.llm.decontamination import find_leaks
+from paymatch.llm.lexical_search import rank_documents
 from paymatch.llm.neighbours import nearest_neighbours
 from paymatch.llm.packing import pack_sequences
 from paymatch.llm.page_text import extract_text
@@ -115,3 +116,8 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty best documents for the terms of each benchmark item."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
