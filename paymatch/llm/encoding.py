@@ -29,8 +29,8 @@ _LOOSE_SPACE = re.compile(r" (?<=\s )(?=\s|\Z)")
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _byte_signs() -> dict[int, int]:
-    """The sign that stands for each byte in byte-level vocabularies: visible ones for themselves."""
+def byte_signs() -> dict[int, int]:
+    """Signs of the bytes that do not stand for themselves in byte-level vocabularies."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in visible]
     return {b: 256 + i for i, b in enumerate(hidden)}
@@ -103,7 +103,7 @@ class Encoder:
         self._special = [t["content"] for t in config.get("added_tokens") or []]
         self._new = self._encode
         if self._cut == "words":
-            self._split, signs, merge = regex.compile(_BYTE_LEVEL_WORDS).findall, _byte_signs(), tokenizer.model.tokenize
+            self._split, signs, merge = regex.compile(_BYTE_LEVEL_WORDS).findall, byte_signs(), tokenizer.model.tokenize
             self._new = lambda words: [
                 [t.id for t in merge(w.encode().decode("latin-1").translate(signs))] for w in words]
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from paymatch.llm import toxicity
+from paymatch.llm.alignment import align_tokenizers
 from paymatch.llm.decontamination import find_leaks
 from paymatch.llm.lexical_search import rank_documents
 from paymatch.llm.neighbours import nearest_neighbours
@@ -121,3 +122,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifty best documents for the terms of each benchmark item."""
     return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece-based tokenizer align on every document."""
+    return align_tokenizers(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                            tokenizer_file("piece_bpe_32k.model"))
