@@ -35,7 +35,6 @@ ID_BITS, PLACE_BITS, PLANE_BITS = 20, 16, 6
 BLOCK_CHARS, BLOCK_DOCS, MEMO_WORDS = 6_000_000, 1 << PLACE_BITS, 500_000
 #: Spaces that start a new word for every tokenizer: no white space stands beside them.
 _TIGHT_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_LOOSE_SPACE = re.compile(r"^ |\s \s| (?=\s|\Z)|(?<=\s) ")
 _DOCUMENT = ["n_a", "n_b", "n_groups", "n_links"]
 _ROWS = pa.schema([("block", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), *[(c, pa.int64()) for c in _DOCUMENT],
                    ("groups_sha256", pa.string()), ("pair", pa.int64()), ("planes", pa.list_(pa.binary()))])
@@ -81,15 +80,18 @@ class Aligner:
 
     def learn(self, words: list[str]) -> None:
         """Align new words, most of them in one go; a word that a tokenizer changes gets no groups."""
-        plain = [w for w in words if w and "▁" not in w and w.isprintable() and " " not in w]
-        if plain and not self._align(plain):
-            plain = []
-        together = set(plain)
-        for word in words:
-            if word not in together and not self._align([word]):
-                self.numbers[word] = len(self.groups)
-                self.groups.append(None)
-                self._sizes.append(np.zeros((1, 4), np.int64))
+        waiting = [[w for w in words if w and not w[0].isspace() and not w[-1].isspace()]]
+        waiting += [[w] for w in set(words).difference(waiting[0])]
+        while waiting:
+            part = waiting.pop()
+            if not part or self._align(part):
+                continue
+            if len(part) > 1:  # look for the words that don't come back
+                waiting += [part[:len(part) // 2], part[len(part) // 2:]]
+                continue
+            self.numbers[part[0]] = len(self.groups)
+            self.groups.append(None)
+            self._sizes.append(np.zeros((1, 4), np.int64))
 
     def _align(self, words: list[str]) -> bool:
         text = " ".join(words)
@@ -101,8 +103,10 @@ class Aligner:
         a_ends, b_ends = np.cumsum(self._a_sizes[a_ids]), np.cumsum(self._b_sizes[b_ids])
         word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
         # Each stretch between two neighbouring ends lies in one token of either: that is a link.
-        ends, common = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends)
-        if len(np.intersect1d(common, word_ends)) < len(words):
+        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        twice = np.append(ends[1:] == ends[:-1], False)
+        ends, common = ends[~twice], ends[twice]
+        if (common[np.searchsorted(common, word_ends)] != word_ends).any():
             return False
         pairs = a_ids[np.searchsorted(a_ends, ends)] << ID_BITS | b_ids[np.searchsorted(b_ends, ends)]
         upto = np.array([np.searchsorted(x, word_ends, "right") for x in (a_ends, b_ends, common, ends)]).T
@@ -129,7 +133,10 @@ def aligner(first: str, second: str) -> Aligner:
 
 def words_of(text: str) -> list[str]:
     """A text cut where both tokenizers start anew."""
-    return _TIGHT_SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
+    words = text.split(" ")
+    if all(w and not w[0].isspace() and not w[-1].isspace() for w in words):
+        return words
+    return _TIGHT_SPACE.split(text)
 
 
 def planes_of(links: np.ndarray, docs: int) -> tuple[np.ndarray, pa.Array]:
