@@ -35,6 +35,7 @@ ID_BITS, PLACE_BITS, PLANE_BITS = 20, 16, 6
 BLOCK_CHARS, BLOCK_DOCS, MEMO_WORDS = 6_000_000, 1 << PLACE_BITS, 500_000
 #: Spaces that start a new word for every tokenizer: no white space stands beside them.
 _TIGHT_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_RARE_SPACE = re.compile(r"[^\S \n]")
 _DOCUMENT = ["n_a", "n_b", "n_groups", "n_links"]
 _ROWS = pa.schema([("block", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), *[(c, pa.int64()) for c in _DOCUMENT],
                    ("groups_sha256", pa.string()), ("pair", pa.int64()), ("planes", pa.list_(pa.binary()))])
@@ -133,10 +134,8 @@ def aligner(first: str, second: str) -> Aligner:
 
 def words_of(text: str) -> list[str]:
     """A text cut where both tokenizers start anew."""
-    words = text.split(" ")
-    if all(w and not w[0].isspace() and not w[-1].isspace() for w in words):
-        return words
-    return _TIGHT_SPACE.split(text)
+    spaced = f" {text} ".replace("\n", " ")
+    return _TIGHT_SPACE.split(text) if "  " in spaced or _RARE_SPACE.search(text) else text.split(" ")
 
 
 def planes_of(links: np.ndarray, docs: int) -> tuple[np.ndarray, pa.Array]:
