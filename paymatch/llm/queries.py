@@ -15,6 +15,7 @@ from paymatch.llm.packing import pack_sequences
 from paymatch.llm.page_text import extract_text
 from paymatch.llm.personal_data import find_personal_data
 from paymatch.llm.records import read_records, write_records
+from paymatch.llm.repeated_strings import remove_repeats
 from paymatch.llm.similar_sets import near_duplicates
 from paymatch.llm.storage import shared_folder
 from paymatch.llm.token_counts import count_tokens
@@ -128,3 +129,10 @@ def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How a byte-level and a piece-based tokenizer align on every document."""
     return align_tokenizers(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
                             tokenizer_file("piece_bpe_32k.model"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats a hundred bytes from before, and a digest of the rest."""
+    docs = remove_repeats(read_table(spark, tables_dir, "documents"), length=100)
+    return docs.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -14,11 +14,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
 
     Later steps then start from the stored rows: the work before is not repeated,
-    and a lost executor loses nothing.
+    and a lost executor loses nothing.  Spark deletes shuffled rows once the driver's JVM has
+    noticed that nothing refers to them; asking it to look keeps disks from filling up.
     """
     spark = df.sparkSession
     path = work_dir(spark, purpose)
     df.write.option("compression", "zstd").parquet(path)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
