@@ -12,7 +12,8 @@ length is therefore induced from the first star inside it:
 2. Spark's external sort brings equal prefixes together.  Most occur once and are dropped.
 3. Equal covers repeat whole; all but the earliest go.
 4. Where covers differ after an equal prefix, their common part may still be long enough.  These
-   few tuples are taken apart into single strings, which are compared in the same way.
+   few tuples are taken apart, first into ``PART`` strings each and then, where those still
+   differ, into single ones, which are compared in the same way.
 
 Names are 64-bit hashes instead of ranks: they order strings consistently, which is all that
 grouping needs, and no task has to know the names of another.  Repeats within a task are
@@ -28,20 +29,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from paymatch.llm.storage import stored
+from paymatch.llm.storage import discard, stored
 from paymatch.llm.words import mixed
 
 #: Recursions, and the share of a string that the prefix of its tuple fills at least.
 LEVELS, PREFIX_SHARE = 3, 0.6
 #: Bytes looked at together, and tuples compared within a task before it hands them on.
 BLOCK = 1 << 20
+#: Strings in a part of a tuple.
+PART = 5
 #: A place is a start in a text below a few bits that tell texts of the same doc_id apart.
 START_BITS = 40
 NO_ID = -(1 << 63)
 _BASE = 0x9E3779B97F4A7C15
 _SIGNS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-TUPLES = "prefix long, cover long, doc long, place long, strings int"
-_NAMES = ["prefix", "cover", "doc", "place", "strings"]
+#: ``star`` is where the shared prefix begins, counted from the first string.
+TUPLES = "prefix long, cover long, doc long, place long, strings int, star int"
+_NAMES = ["prefix", "cover", "doc", "place", "strings", "star"]
 
 
 @functools.lru_cache(4)
@@ -73,8 +77,8 @@ def _starred(names: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.n
 def tuples_of(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Tuples for all strings of ``length`` bytes that begin at ``starts`` (ascending).
 
-    Gives for each tuple the names of its prefix and cover, its first start and its number of
-    strings, which begin one after the other.
+    Gives for each tuple the names of its prefix and cover, its first start, its number of
+    strings, which begin one after the other, and where its prefix begins after the first.
     """
     name, least = namer(data), int(length * PREFIX_SHARE)
     places, names = np.arange(len(data)), data
@@ -98,13 +102,14 @@ def tuples_of(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nda
     new = np.append(True, (begin[1:] != begin[:-1] + 1) | (low[1:] != low[:-1]) | (end[1:] != end[:-1]))[:len(begin)]
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(begin)))
-    return name(low[first], end[first]), name(begin[first], begin[first] + count - 1 + length), begin[first], count
+    return name(low[first], end[first]), name(begin[first], begin[first] + count - 1 + length), begin[first], count, low[first] - begin[first]
 
 
-def _earliest(prefix: np.ndarray, cover: np.ndarray, doc: np.ndarray, place: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+def _earliest(prefix: np.ndarray, cover: np.ndarray, doc: np.ndarray, place: np.ndarray, count: np.ndarray,
+              star: np.ndarray) -> pa.RecordBatch:
     """Of tuples with equal names the earliest as it is, and the others as runs of repeated strings without names."""
     order = np.lexsort([place, doc, cover, prefix])
-    prefix, cover, doc, place, count = (x[order] for x in (prefix, cover, doc, place, count))
+    prefix, cover, doc, place, count, star = (x[order] for x in (prefix, cover, doc, place, count, star))
     again = np.append(False, (prefix[1:] == prefix[:-1]) & (cover[1:] == cover[:-1]))[:len(prefix)]
     runs = np.lexsort([place[again], doc[again]])
     run_doc, run_place, run_count = (x[again][runs] for x in (doc, place, count))
@@ -114,7 +119,7 @@ def _earliest(prefix: np.ndarray, cover: np.ndarray, doc: np.ndarray, place: np.
     return pa.RecordBatch.from_arrays(
         [pa.concat_arrays([pa.array(x[~again].view(np.int64)), nothing]) for x in (prefix, cover)]
         + [pa.array(np.concatenate([a[~again], b[new]])) for a, b in ((doc, run_doc), (place, run_place))]
-        + [pa.array(np.concatenate([count[~again], run_count]).astype(np.int32))], _NAMES)
+        + [pa.array(np.concatenate([a[~again], b]).astype(np.int32)) for a, b in ((count, run_count), (star, 0 * run_count))], _NAMES)
 
 
 def _blocks(rows: Iterator[tuple[int, int, bytes, object]], length: int) -> Iterator[tuple]:
@@ -153,64 +158,82 @@ def _tuples(texts: DataFrame, length: int) -> DataFrame:
             starts = np.repeat(offset - (np.cumsum(room) - room), room) + np.arange(room.sum())
             if not len(starts):
                 continue
-            prefix, cover, first, count = tuples_of(data, starts, length)
+            prefix, cover, first, count, star = tuples_of(data, starts, length)
             # A run of strings may go on into the next text, where it begins a tuple of its own.
             own = np.searchsorted(offset, first, "right") - 1
-            yield _earliest(prefix, cover, doc[own], place[own] + first - offset[own], count)
+            yield _earliest(prefix, cover, doc[own], place[own] + first - offset[own], count, star)
 
     return texts.mapInArrow(find, TUPLES)
 
 
-def _single_strings(asked: DataFrame, length: int) -> DataFrame:
-    """Every string of the tuples in question, named by the tuple's prefix and its own bytes."""
+def _parts(texts: DataFrame, asked: DataFrame, length: int, strings: int) -> DataFrame:
+    """Tuples taken apart into at most ``strings`` each, counted from the star backwards.
+
+    The prefix of a part is all that its strings can have in common, so few unlike parts share it.
+    """
     def take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((doc, number << START_BITS, text.as_py().encode(), np.array([(t["place"], t["strings"], t["prefix"]) for t in tuples.as_py()], np.int64))
+        rows = ((doc, number << START_BITS, text.as_py().encode(), np.array([(t["place"], t["strings"], t["star"]) for t in tuples.as_py()], np.int64))
                 for batch in batches for doc, number, text, tuples
                 in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), batch.column(3), strict=True))
         for data, known in _blocks(rows, length):
-            name, found = namer(data), []
+            found = []
             for doc, place, offset, size, tuples in known:
                 begin = np.maximum(tuples[:, 0], place)
-                count = np.minimum(tuples[:, 0] + tuples[:, 1], place + size - length + 1) - begin
-                begin, count, prefix = (x[count > 0] for x in (begin, count, tuples[:, 2]))
+                count = np.maximum(np.minimum(tuples[:, 0] + tuples[:, 1], place + size - length + 1) - begin, 0)
                 at = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
-                found.append((np.repeat(prefix, count), np.full(len(at), doc), at, at - place + offset))
-            prefix, doc, place, at = (np.concatenate(x) for x in zip(*found, strict=True))
-            yield _earliest(prefix.view(np.uint64), name(at, at + length), doc, place, np.ones(len(at), np.int64))
-
-    return asked.select("doc", "text_no", "text", "tuples").mapInArrow(take_apart, TUPLES)
+                star = np.repeat(tuples[:, 0] + tuples[:, 2], count)
+                last = star - (star - at) // strings * strings  # where the last string of the part would begin
+                new = np.flatnonzero(np.append(True, (last[1:] != last[:-1]) | (star[1:] != star[:-1]))[:len(at)])
+                found.append((np.full(len(new), doc), at[new], np.diff(np.append(new, len(at))), last[new], np.full(len(new), offset - place)))
+            doc, place, count, last, shift = (np.concatenate(x) for x in zip(*found, strict=True))
+            if len(doc):
+                name, start, common = namer(data), place + shift, last + shift
+                yield _earliest(name(common, common - strings + 1 + length), name(start, start + count - 1 + length), doc, place, count, last - place)
 
-
-def _later(tuples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The earliest tuple of each name, and runs of strings that repeat one of them."""
-    first = tuples.where(F.col("prefix").isNotNull()).groupBy("prefix", "cover").agg(
-        F.min(F.struct("doc", "place", "strings")).alias("first"), F.count(F.lit(1)).alias("n"))
-    again = (tuples.join(first.where("n > 1").select("prefix", "cover", "first"), ["prefix", "cover"])
-             .where((F.col("doc") != F.col("first.doc")) | (F.col("place") != F.col("first.place"))))
-    runs = again.unionByName(tuples.where(F.col("prefix").isNull()), allowMissingColumns=True)
-    return first.select("prefix", "first.*"), runs.select("doc", "place", "strings")
+    tuples = asked.groupBy("doc", "text_no").agg(F.collect_list(F.struct("place", "strings", "star")).alias("tuples"))
+    held = texts.join(tuples, ["doc", "text_no"]).dropDuplicates(["doc", "text_no"])
+    return held.select("doc", "text_no", "text", "tuples").mapInArrow(take_apart, TUPLES)
 
 
 def _text_no(place: str = "place") -> Column:
     return F.shiftright(place, START_BITS)
 
 
+def _settle(tuples: DataFrame, prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs of strings that repeat an earlier tuple whole, and tuples that still have to be taken apart.
+
+    ``prefixes`` holds the prefix of every tuple, for a first look that moves nothing else.
+    """
+    frequent = stored(prefixes.where("prefix is not null").groupBy("prefix").count().where("count > 1").select("prefix"), "repeated-names")
+    shared = stored(tuples.join(frequent, "prefix", "left_semi"), "suffix-tuples")
+    first = stored(shared.groupBy("prefix", "cover").agg(F.min(F.struct("doc", "place", "strings", "star")).alias("first"),
+                                                         F.count(F.lit(1)).alias("n")), "first-tuples")
+    later = (shared.join(first.where("n > 1").select("prefix", "cover", "first"), ["prefix", "cover"])
+             .where((F.col("doc") != F.col("first.doc")) | (F.col("place") != F.col("first.place"))))
+    runs = stored(later.select("doc", "place", "strings"), "repeated-strings")
+    differing = first.groupBy("prefix").count().where("count > 1").select("prefix")
+    asked = stored(first.join(differing, "prefix", "left_semi").select("first.*").withColumn("text_no", _text_no()), "unlike-tuples")
+    discard(frequent, shared, first)
+    return runs, asked
+
+
 def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     """Runs (doc, place, strings) of starts whose string also starts earlier."""
+    run = ["doc", "place", "strings"]
     tuples = _tuples(texts, length)
-    slim = stored(tuples.select("prefix", *[F.when(F.col("prefix").isNull(), F.col(c)).alias(c) for c in ("doc", "place", "strings")]),
-                  "suffix-names")
-    frequent = stored(slim.where("prefix is not null").groupBy("prefix").count().where("count > 1").select("prefix"), "repeated-names")
-    shared = stored(tuples.where("prefix is not null").join(frequent, "prefix", "left_semi"), "suffix-tuples")
-    first, runs = _later(shared)
-    runs = stored(runs, "repeated-strings").unionByName(slim.where("prefix is null").drop("prefix"))
-
-    first = stored(first, "first-tuples")
-    differing = first.groupBy("prefix").count().where("count > 1").select("prefix")
-    asked = (first.join(differing, "prefix", "left_semi").withColumn("text_no", _text_no())
-             .groupBy("doc", "text_no").agg(F.collect_list(F.struct("place", "strings", "prefix")).alias("tuples")))
-    singles = stored(_single_strings(texts.join(asked, ["doc", "text_no"]).dropDuplicates(["doc", "text_no"]), length), "single-strings")
-    return runs.unionByName(stored(_later(singles)[1], "repeated-strings"))
+    # There are many tuples: finding them twice is cheaper than keeping them.
+    names = stored(tuples.select("prefix", *[F.when(F.col("prefix").isNull(), F.col(c)).alias(c) for c in run]), "suffix-names")
+    runs = stored(names.where("prefix is null").select(run), "repeated-strings")
+    more, asked = _settle(tuples, names)
+    discard(names)
+    runs = runs.unionByName(more)
+    for strings in (PART, 1):
+        parts = stored(_parts(texts, asked, length, strings), "tuple-parts")
+        runs = runs.unionByName(stored(parts.where("prefix is null").select(run), "repeated-strings"))
+        more, asked = _settle(parts, parts)
+        discard(parts)
+        runs = runs.unionByName(more)
+    return runs
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:

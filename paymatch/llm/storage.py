@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import MutableMapping
+from weakref import WeakKeyDictionary
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from paymatch.plans.tables import work_dir
 
 
+#: Folders of tables that this process has stored.
+_STORED: MutableMapping[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`stored` returned here, once nothing reads them any more."""
+    for table in tables:
+        path = _STORED.pop(table)
+        folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back.
 
@@ -21,7 +35,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(spark, purpose)
     df.write.option("compression", "zstd").parquet(path)
     spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _STORED[table] = path
+    return table
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
