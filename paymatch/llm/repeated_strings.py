@@ -202,9 +202,12 @@ def _text_no(place: str = "place") -> Column:
 def _settle(tuples: DataFrame, prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs of strings that repeat an earlier tuple whole, and tuples that still have to be taken apart.
 
-    ``prefixes`` holds the prefix of every tuple, for a first look that moves nothing else.
+    ``prefixes`` holds the prefix of every tuple, for a first look that moves nothing else.  A table
+    of its own is deleted after that look.
     """
     frequent = stored(prefixes.where("prefix is not null").groupBy("prefix").count().where("count > 1").select("prefix"), "repeated-names")
+    if prefixes is not tuples:
+        discard(prefixes)
     shared = stored(tuples.join(frequent, "prefix", "left_semi"), "suffix-tuples")
     first = stored(shared.groupBy("prefix", "cover").agg(F.min(F.struct("doc", "place", "strings", "star")).alias("first"),
                                                          F.count(F.lit(1)).alias("n")), "first-tuples")
@@ -225,7 +228,6 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     names = stored(tuples.select("prefix", *[F.when(F.col("prefix").isNull(), F.col(c)).alias(c) for c in run]), "suffix-names")
     runs = stored(names.where("prefix is null").select(run), "repeated-strings")
     more, asked = _settle(tuples, names)
-    discard(names)
     runs = runs.unionByName(more)
     for strings in (PART, 1):
         parts = stored(_parts(texts, asked, length, strings), "tuple-parts")
