@@ -303,7 +303,8 @@ def align_tokenizers(docs: DataFrame, first: str, second: str) -> DataFrame:
                 [pa.array(np.full(len(place), number)), pa.array(place, pa.int32()), pa.array(held[place, 0]), pa.array(held[place, 1])],
                 ["block", "place", "n_best", "count_sum"])
 
-    sums = (postings.join(scores, "pair").select("block", "planes", "n_links", "best").repartition("block")
+    # Postings and pairs both grow with the corpus: the join is shuffled at every size.
+    sums = (postings.join(scores.hint("merge"), "pair").select("block", "planes", "n_links", "best").repartition("block")
             .mapInArrow(add_up, "block long, place int, n_best long, count_sum long"))
     documents = rows.where(F.col("pair").isNull()).drop("pair", "planes")
     zero = F.lit(0).cast("long")
