@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from paymatch.llm.storage import stored
+from paymatch.llm.storage import discard, stored
 from paymatch.llm.words import shingles, word_hashes
 from paymatch.operators.graph import component_labels
 
@@ -258,6 +258,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(_similar(stars, texts), "similar-pairs")
 
     grouped = _groups(shared, links)
+    discard(shared)
     crowded = stored(_crowded(grouped), "crowded-tokens")
     if not crowded.isEmpty():
         links = links.unionByName(stored(_links_in_blocks(grouped, crowded, texts), "similar-pairs"))
@@ -275,6 +276,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = links.unionByName(_similar(rest, texts))
 
     labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    discard(texts, stars)  # the labels are stored: only the classes are read from here on
     named = (classes.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left")
              .withColumn("label", F.coalesce("label", "set_key")))
     least = named.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
