@@ -32,7 +32,7 @@ from paymatch.llm.storage import stored
 #: A pair of ids is one number: the first id in the high bits, the second in this many low ones.
 ID_BITS, PLACE_BITS, PLANE_BITS = 20, 16, 6
 #: Characters and documents in a block, and distinct words remembered from one block to the next.
-BLOCK_CHARS, BLOCK_DOCS, MEMO_WORDS = 6_000_000, 1 << PLACE_BITS, 500_000
+BLOCK_CHARS, BLOCK_DOCS, MEMO_WORDS = 4_000_000, 1 << PLACE_BITS, 300_000
 #: Spaces that start a new word for every tokenizer: no white space stands beside them.
 _TIGHT_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _RARE_SPACE = re.compile(r"[^\S \n]")
