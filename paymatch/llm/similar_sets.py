@@ -10,7 +10,7 @@ Documents with the same shingles form a class; classes are compared through toke
 3. Classes along tokens that very many groups share are compared block by block.
 4. For all other tokens a token-group matrix holds the union of tokens of each group.  It
    bounds how much a class can have in common with any member of a foreign group; only groups
-   that pass are opened, and the class is compared with their members.
+   that pass are opened, and the class is compared with those members that pass the same bound.
 
 No pair of the asked similarity is missed: it shares three tokens, so it is in one group after
 step 2, shares a crowded token and is compared in step 3, or shares three others and is
@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from paymatch.llm.storage import discard, stored
 from paymatch.llm.words import shingles, word_hashes
@@ -232,6 +232,16 @@ def _alike_in_size(a: str, b: str):
     return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
 
 
+def _may_be_similar(tokens: Column, a: Column, b: Column) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` can be similar that have so many tokens in common.
+
+    Tokens are the rarest shingles by one order for all sets.  So what two sets share apart from
+    common tokens lies behind the tokens of one of them, and is no more than it has there.
+    """
+    behind = PERCENT * F.greatest(a, b) + 100 * (1 - SHARED)  # rounded up
+    return (100 * tokens + behind) * (100 + PERCENT) >= 100 * PERCENT * (a + b)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Give every document (doc_id, text) its n_shingles and component_id.
 
@@ -267,11 +277,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     foreign = F.col("group") != F.col("own_group")
     opened = (grouped.withColumnRenamed("group", "own_group").join(matrix, "token").where(foreign)
               .where((100 * F.col("most") >= PERCENT * F.col("n")) & (100 * F.col("n") >= PERCENT * F.col("least")))
-              .groupBy("set_key", "group").count().where(F.col("count") >= SHARED).drop("count"))
+              .groupBy("set_key", "group").agg(F.count(F.lit(1)).alias("tokens"), F.max("n").cast("long").alias("n"),
+                                               F.min("least").alias("least"), F.max("most").alias("most"))
+              # The bound is weakest for members of the least or the greatest size that can be similar.
+              .where((F.col("tokens") >= SHARED)
+                     & (_may_be_similar(F.col("tokens"), F.col("n"), F.greatest("least", F.floor(F.col("n") * PERCENT / 100)))
+                        | _may_be_similar(F.col("tokens"), F.col("n"), F.least("most", F.ceil(F.col("n") * 100 / PERCENT)))))
+              .select("set_key", "group"))
     asking = opened.join(grouped.drop("group"), "set_key").select(F.col("set_key").alias("q"), "group", "token", F.col("n").alias("q_n"))
     rest = (asking.join(grouped, ["token", "group"]).where(_alike_in_size("n", "q_n"))
-            .groupBy(F.least("q", "set_key").alias("a"), F.greatest("q", "set_key").alias("b"), F.col("q")).count()
-            .where(F.col("count") >= SHARED).select("a", "b").distinct()
+            .groupBy("q", "set_key").agg(F.count(F.lit(1)).alias("tokens"), F.max("n").cast("long").alias("n"), F.max("q_n").alias("q_n"))
+            .where((F.col("tokens") >= SHARED) & _may_be_similar(F.col("tokens"), F.col("n"), F.col("q_n")))
+            .select(F.least("q", "set_key").alias("a"), F.greatest("q", "set_key").alias("b")).distinct()
             .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     links = links.unionByName(_similar(rest, texts))
 

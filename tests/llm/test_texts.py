@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paymatch.llm import encoding, toxicity
+from paymatch.llm import encoding, similar_sets, toxicity
 from paymatch.llm.decontamination import drop_leaked, find_leaks
 from paymatch.llm.packing import pack_sequences
 from paymatch.llm.personal_data import find_personal_data, mask_personal_data
@@ -136,6 +136,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: (len(s), labels[i]) for i, s in enumerate(sets)}
 
 
+def test_families_just_too_unlike_are_not_compared_member_by_member(spark, monkeypatch):
+    base = [f"w{i}" for i in range(100)]
+    other = [f"x{i}" if i in (20, 40, 60) else w for i, w in enumerate(base)]  # 81 of 111 shingles in common
+    texts = [" ".join([*family[:-1], f"end{i}"]) for family in (base, other) for i in range(40)]
+    compared = []
+    check = similar_sets._similar
+    monkeypatch.setattr(similar_sets, "_similar", lambda pairs, rows: compared.append(pairs.count()) or check(pairs, rows))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: i // 40 * 40 for i in range(80)}
+    assert sum(compared) < 400  # there are 1600 pairs of unlike members
+
+
 def test_leaks_with_replaced_words(spark):
     rnd = random.Random(2)
     item = [f"q{i}" for i in range(20)]
