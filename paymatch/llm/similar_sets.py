@@ -4,9 +4,10 @@ Documents with the same shingles form a class; classes are compared through toke
 
 1. Each class gives the rarest of its shingles, as many as two classes of the asked
    similarity must have three of in common.  Only shingles that two classes share are kept.
-2. Along each shared shingle every class is compared with one: that which shares most of its
-   tokens, as an original does with its copies.  What is found to be similar forms groups, so
-   large families of copies need no comparison of all pairs.
+2. Along each shared shingle every class is offered one: that which shares most of its tokens,
+   as an original does with its copies.  Classes that meet along enough shingles are compared.
+   What is found to be similar forms groups, so large families of copies need no comparison of
+   all pairs.
 3. Classes along tokens that very many groups share are compared block by block.
 4. For all other tokens a token-group matrix holds the union of tokens of each group.  It
    bounds how much a class can have in common with any member of a foreign group; only groups
@@ -52,14 +53,32 @@ def _set_key(own: np.ndarray) -> int | None:
 
 
 def _classes(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) with the size and name of each set."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(w, WORDS) for w in word_hashes(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_set_key(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_key"])
+                [*batch.columns, pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_set_key(s) for s in sets], pa.int64())], ["doc_id", "text", "n_shingles", "set_key"])
 
-    return docs.mapInArrow(name, "doc_id long, n_shingles long, set_key long")
+    return docs.mapInArrow(name, "doc_id long, text string, n_shingles long, set_key long")
+
+
+def _texts(docs: DataFrame, classes: DataFrame, shared: DataFrame) -> DataFrame:
+    """One text (set_key, text) of each class that shares tokens.
+
+    It is that of the class's smallest doc_id.  Only where a document is there more than once do
+    texts have to be moved to keep one.
+    """
+    chosen = stored(classes.join(shared.select("set_key").distinct(), "set_key")
+                    .groupBy("set_key", "doc_id").agg(F.count(F.lit(1)).alias("copies"))
+                    .groupBy("set_key").agg(F.min(F.struct("doc_id", "copies")).alias("first"))
+                    .select("set_key", F.col("first.doc_id").alias("first_id"), "first.copies"), "compared-classes")
+    texts = (_classes(docs).join(chosen, "set_key").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+             .select("set_key", "text"))
+    if not chosen.where("copies > 1").isEmpty():
+        texts = texts.dropDuplicates(["set_key"])
+    return stored(texts, "compared-texts")
 
 
 def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -238,6 +257,7 @@ def _may_be_similar(tokens: Column, a: Column, b: Column) -> Column:
     Tokens are the rarest shingles by one order for all sets.  So what two sets share apart from
     common tokens lies behind the tokens of one of them, and is no more than it has there.
     """
+    a, b = a.cast("long"), b.cast("long")
     behind = PERCENT * F.greatest(a, b) + 100 * (1 - SHARED)  # rounded up
     return (100 * tokens + behind) * (100 + PERCENT) >= 100 * PERCENT * (a + b)
 
@@ -249,14 +269,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     the Jaccard similarity of their distinct five-word shingles is at least 0.75; a shorter
     text is a single shingle.  ``component_id`` is the smallest doc_id that links lead to.  A
     null, empty or blank text has no shingle and is linked with nothing.  Rows that repeat a
-    doc_id give one row each.  Other columns are ignored.
+    doc_id or have none are linked by their own texts and give one row each; a component without
+    any doc_id has no component_id.  Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    classes = stored(_classes(rows), "shingle-classes")
+    classes = stored(_classes(rows).drop("text"), "shingle-classes")
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(rows))  # bounded by MAX_FREQUENT
     shared = stored(_shared_tokens(rows, frequent), "shared-tokens")
-    involved = classes.join(shared.select("set_key").distinct(), "set_key").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    texts = stored(rows.join(involved, "doc_id").select("set_key", "text").dropDuplicates(["set_key"]), "compared-texts")
+    texts = _texts(rows, classes, shared)
 
     # An original shares more of its tokens than its edited copies do: it comes first.
     known = shared.groupBy("set_key").agg((F.count(F.lit(1)) / F.max("n")).alias("known"))
@@ -264,7 +284,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .agg(F.max(F.struct("known", "set_key", "n")).alias("first")))
     stars = stored(shared.join(first, "token").where(F.col("set_key") != F.col("first.set_key"))
                    .where(_alike_in_size("n", "first.n"))
-                   .select(F.col("first.set_key").alias("a"), F.col("set_key").alias("b")).distinct(), "compared-pairs")
+                   .groupBy(F.col("first.set_key").alias("a"), F.col("set_key").alias("b"))
+                   .agg(F.count(F.lit(1)).alias("tokens"), F.max("n").alias("n"), F.max("first.n").alias("first_n"))
+                   .where(_may_be_similar(F.col("tokens"), F.col("n"), F.col("first_n"))).select("a", "b"), "compared-pairs")
     links = stored(_similar(stars, texts), "similar-pairs")
 
     grouped = _groups(shared, links)
@@ -277,7 +299,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     foreign = F.col("group") != F.col("own_group")
     opened = (grouped.withColumnRenamed("group", "own_group").join(matrix, "token").where(foreign)
               .where((100 * F.col("most") >= PERCENT * F.col("n")) & (100 * F.col("n") >= PERCENT * F.col("least")))
-              .groupBy("set_key", "group").agg(F.count(F.lit(1)).alias("tokens"), F.max("n").cast("long").alias("n"),
+              .groupBy("set_key", "group").agg(F.count(F.lit(1)).alias("tokens"), F.max("n").alias("n"),
                                                F.min("least").alias("least"), F.max("most").alias("most"))
               # The bound is weakest for members of the least or the greatest size that can be similar.
               .where((F.col("tokens") >= SHARED)
@@ -286,11 +308,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .select("set_key", "group"))
     asking = opened.join(grouped.drop("group"), "set_key").select(F.col("set_key").alias("q"), "group", "token", F.col("n").alias("q_n"))
     rest = (asking.join(grouped, ["token", "group"]).where(_alike_in_size("n", "q_n"))
-            .groupBy("q", "set_key").agg(F.count(F.lit(1)).alias("tokens"), F.max("n").cast("long").alias("n"), F.max("q_n").alias("q_n"))
+            .groupBy("q", "set_key").agg(F.count(F.lit(1)).alias("tokens"), F.max("n").alias("n"), F.max("q_n").alias("q_n"))
             .where((F.col("tokens") >= SHARED) & _may_be_similar(F.col("tokens"), F.col("n"), F.col("q_n")))
             .select(F.least("q", "set_key").alias("a"), F.greatest("q", "set_key").alias("b")).distinct()
             .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    links = links.unionByName(_similar(rest, texts))
+    # Stored first, so that Spark knows how few they are before it moves texts.
+    links = links.unionByName(_similar(stored(rest, "compared-pairs"), texts))
 
     labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     discard(texts, stars)  # the labels are stored: only the classes are read from here on

@@ -148,6 +148,14 @@ def test_families_just_too_unlike_are_not_compared_member_by_member(spark, monke
     assert sum(compared) < 400  # there are 1600 pairs of unlike members
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    one, two = (" ".join(f"{sign}{i}" for i in range(40)) for sign in "xy")
+    rows = [(1, one), (2, one + " end"), (1, two), (3, two + " end"), (3, two + " end"), (None, two + " last"), (None, "a b")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r["doc_id"], r["component_id"]) for r in found), key=str) == sorted(
+        [(1, 1), (2, 1), (1, 1), (3, 1), (3, 1), (None, 1), (None, None)], key=str)
+
+
 def test_leaks_with_replaced_words(spark):
     rnd = random.Random(2)
     item = [f"q{i}" for i in range(20)]
