@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymatch.feeds import ACQUIRER_COLUMNS, GATEWAY_COLUMNS
-from paymatch.operators import approx, card_testing, drift, gateway_reports as gw, graph, model, pairing
+from paymatch.operators import approx, card_testing, drift, gateway_reports as gw, graph, lookalikes, model, pairing
 from paymatch.operators import reconciliation as rec, settlement as st, timeline
 from paymatch.operators.ledger import committed_rows, current_view
 from paymatch.plans.tables import read_table, work_dir
@@ -280,3 +280,8 @@ def terminal_merchant_components(spark: SparkSession, tables_dir: str) -> DataFr
 def match_likelihood_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate pairs of unmatched rows scored by a learned match model."""
     return model.match_likelihood(_gateway(spark, tables_dir), _acquirer(spark, tables_dir))
+
+
+def merchant_name_lookalikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants that may be registered twice, by equal or nearly equal names."""
+    return lookalikes.merchant_name_lookalikes(_acquirer(spark, tables_dir))
