@@ -148,6 +148,24 @@ def test_families_just_too_unlike_are_not_compared_member_by_member(spark, monke
     assert sum(compared) < 400  # there are 1600 pairs of unlike members
 
 
+def test_only_texts_of_compared_sets_are_moved(spark, monkeypatch):
+    texts = [" ".join([*(f"d{i}w{j}" for j in range(15)), "one phrase that all share"]) for i in range(20)]
+    texts.append(texts[0] + " end")
+    moved = []
+    keep = similar_sets.stored
+
+    def stored(df, purpose):
+        table = keep(df, purpose)
+        if purpose == "compared-texts":
+            moved.append(table.count())
+        return table
+
+    monkeypatch.setattr(similar_sets, "stored", stored)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: i % 20 for i in range(21)}
+    assert sum(moved) == 2
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     one, two = (" ".join(f"{sign}{i}" for i in range(40)) for sign in "xy")
     rows = [(1, one), (2, one + " end"), (1, two), (3, two + " end"), (3, two + " end"), (None, two + " last"), (None, "a b")]
