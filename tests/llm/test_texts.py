@@ -166,6 +166,13 @@ def test_only_texts_of_compared_sets_are_moved(spark, monkeypatch):
     assert sum(moved) == 2
 
 
+def test_tokens_of_the_same_sets_count_together(spark):
+    rows = [(token, key, 50) for token in range(40) for key in (1, 2)] + [(token, key, 50) for token in (98, 99) for key in (1, 2, 3)]
+    merged = similar_sets._merged(spark.createDataFrame(rows, "token long, set_key long, n int")).collect()
+    assert sorted((r["set_key"], r["n"], r["weight"]) for r in merged) == [(1, 50, 2), (1, 50, 40), (2, 50, 2), (2, 50, 40), (3, 50, 2)]
+    assert len({r["token"] for r in merged}) == 2
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     one, two = (" ".join(f"{sign}{i}" for i in range(40)) for sign in "xy")
     rows = [(1, one), (2, one + " end"), (1, two), (3, two + " end"), (3, two + " end"), (None, two + " last"), (None, "a b")]
