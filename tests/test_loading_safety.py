@@ -1,6 +1,7 @@
 """No row, digit or file may get lost on the way into the ledger."""
 
 import datetime as dt
+import glob
 import os
 import statistics
 import zipfile
@@ -121,3 +122,34 @@ def test_late_rows_are_judged_by_all_earlier_files(spark, scratch):
     stream = jobs.file_stream(spark, source, jobs.GATEWAY_ROWS_SCHEMA)
     kept = jobs.dedup_gateway(spark, stream, os.path.join(scratch, "out"), os.path.join(scratch, "state"))
     assert sorted(r[0].strftime("%m%d") for r in kept.select("event_time").collect()) == ["0301", "0302", "0309", "0310"]
+
+
+def landed(spark, folder, dates):
+    """One file of gateway sales for each list of dates."""
+    for number, days in enumerate(dates):
+        rows = [gateway_row(f"2603{number}{i:07d}", "03", "5.00", local_date=d, local_time="120000") for i, d in enumerate(days)]
+        (gateway_df(spark, rows).withColumn("file_id", F.lit(number).cast("long")).withColumn("line_no", F.lit(1).cast("long"))
+         .select(*jobs.GATEWAY_ROWS_SCHEMA.fieldNames()).coalesce(1).write.parquet(f"{folder}/{number}"))
+        for name in os.listdir(f"{folder}/{number}"):
+            os.utime(f"{folder}/{number}/{name}", (1_770_000_000 + 60 * number,) * 2)
+    return f"{folder}/*/*.parquet"
+
+
+@pytest.fixture()
+def many_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_hourly_counts_write_one_small_file_a_batch(spark, scratch, many_partitions):
+    days = [["20260301", "20260302"], ["20260310"], ["20260303", "20260309"]]
+    for files in (days[:2], days[2:]):  # the second run starts from what the first one stored
+        source = landed(spark, f"{scratch}/in{len(files)}", files)
+        for name in glob.glob(source) if files == days[2:] else ():
+            os.utime(name, (1_770_009_000,) * 2)
+        stream = jobs.file_stream(spark, f"{scratch}/in*/*/*.parquet", jobs.GATEWAY_ROWS_SCHEMA)
+        found = jobs.hourly_type_counts(spark, stream, f"{scratch}/out", f"{scratch}/state")
+    assert sorted(r["hour"].strftime("%m%d") for r in found.collect()) == ["0301", "0302", "0309", "0310"]
+    assert all(len(glob.glob(f"{folder}/*.parquet")) == 1 for folder in glob.glob(f"{scratch}/out/parts/batch_id=*"))
