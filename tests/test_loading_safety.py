@@ -153,3 +153,10 @@ def test_hourly_counts_write_one_small_file_a_batch(spark, scratch, many_partiti
         found = jobs.hourly_type_counts(spark, stream, f"{scratch}/out", f"{scratch}/state")
     assert sorted(r["hour"].strftime("%m%d") for r in found.collect()) == ["0301", "0302", "0309", "0310"]
     assert all(len(glob.glob(f"{folder}/*.parquet")) == 1 for folder in glob.glob(f"{scratch}/out/parts/batch_id=*"))
+
+
+def test_small_files_are_dealt_over_few_states(spark, scratch, many_partitions):
+    stream = jobs.file_stream(spark, landed(spark, f"{scratch}/in", [["20260301"]]), jobs.GATEWAY_ROWS_SCHEMA)
+    assert jobs.dedup_gateway(spark, stream, f"{scratch}/out", f"{scratch}/state").count() == 1
+    assert len(glob.glob(f"{scratch}/state/state/0/[0-9]*")) == 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "24"
