@@ -5,7 +5,11 @@ import os
 
 import pytest
 
+from paymatch.feeds import ACQUIRER, GATEWAY
+from paymatch.operators.ledger import Ledger
 from paymatch.plans import core_jobs, report_jobs
+from paymatch.plans.ingest import ingest
+from tests.helpers import acquirer_df, acquirer_row, gateway_df, gateway_row
 
 JOBS = [core_jobs.scan_ledger, core_jobs.match_gateway_to_acquirer, core_jobs.match_acquirer_to_gateway,
         core_jobs.coalesce_merge, core_jobs.drop_control_records_job, core_jobs.scan_gateway_csv,
@@ -38,3 +42,13 @@ def test_filter_and_pruning_reach_the_scan(spark, data_dir):
 def test_version_resolution_limits_rows_before_the_shuffle(spark, data_dir):
     plan = _plan(core_jobs.scan_ledger(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def _loaded_twice(spark, scratch):
+    """A ledger with one batch of each feed, read back from storage."""
+    ledger = ingest(Ledger.empty(spark, scratch), gateway_df(spark, [gateway_row("1", "03", "10")]), GATEWAY).ledger
+    return ingest(ledger, acquirer_df(spark, [acquirer_row("1", "Sale", "10")]), ACQUIRER).ledger
+
+
+def test_rows_of_one_batch_are_not_gathered_in_one_task(spark, scratch):
+    assert "hashpartitioning(batch_seq" not in _plan(_loaded_twice(spark, scratch).current())
