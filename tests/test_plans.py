@@ -4,11 +4,12 @@ products, filters and column pruning reaching the scan."""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from paymatch.feeds import ACQUIRER, GATEWAY
 from paymatch.operators.ledger import Ledger
 from paymatch.plans import core_jobs, report_jobs
-from paymatch.plans.ingest import ingest
+from paymatch.plans.ingest import ingest, ingest_routed
 from tests.helpers import acquirer_df, acquirer_row, gateway_df, gateway_row
 
 JOBS = [core_jobs.scan_ledger, core_jobs.match_gateway_to_acquirer, core_jobs.match_acquirer_to_gateway,
@@ -52,3 +53,10 @@ def _loaded_twice(spark, scratch):
 
 def test_rows_of_one_batch_are_not_gathered_in_one_task(spark, scratch):
     assert "hashpartitioning(batch_seq" not in _plan(_loaded_twice(spark, scratch).current())
+
+
+def test_routed_load_does_not_gather_a_batch_in_one_task(spark, scratch):
+    routes = spark.createDataFrame([(1, "gateway"), (2, "acquirer")], "file_id bigint, feed string")
+    gateway = gateway_df(spark, [gateway_row("1", "03", "10")]).withColumn("file_id", F.lit(1))
+    acquirer = acquirer_df(spark, [acquirer_row("1", "Sale", "10")]).withColumn("file_id", F.lit(2))
+    assert "hashpartitioning(batch_seq" not in _plan(ingest_routed(Ledger.empty(spark, scratch), routes, gateway, acquirer).ledger.current())
