@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from paymatch.feeds import ACQUIRER, GATEWAY
 from paymatch.operators.ledger import Ledger
+from paymatch.operators.matching import merge_batch
+from paymatch.operators.transforms import clean_gateway
 from paymatch.plans import core_jobs, report_jobs
 from paymatch.plans.ingest import ingest, ingest_routed
 from tests.helpers import acquirer_df, acquirer_row, gateway_df, gateway_row
@@ -60,3 +62,9 @@ def test_routed_load_does_not_gather_a_batch_in_one_task(spark, scratch):
     gateway = gateway_df(spark, [gateway_row("1", "03", "10")]).withColumn("file_id", F.lit(1))
     acquirer = acquirer_df(spark, [acquirer_row("1", "Sale", "10")]).withColumn("file_id", F.lit(2))
     assert "hashpartitioning(batch_seq" not in _plan(ingest_routed(Ledger.empty(spark, scratch), routes, gateway, acquirer).ledger.current())
+
+
+def test_merging_a_gateway_batch_does_not_gather_stored_batches(spark, scratch):
+    incoming = clean_gateway(gateway_df(spark, [gateway_row("1", "03", "20")]))
+    touched = merge_batch(_loaded_twice(spark, scratch).committed_history(), incoming, GATEWAY, F.current_timestamp())
+    assert "hashpartitioning(batch_seq" not in _plan(touched)
