@@ -6,7 +6,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from paymatch.feeds import ACQUIRER, GATEWAY
+from paymatch.feeds import ACQUIRER, GATEWAY, GATEWAY_COLUMNS
+from paymatch.operators.drift import column_drift
 from paymatch.operators.ledger import Ledger
 from paymatch.operators.matching import merge_batch
 from paymatch.operators.transforms import clean_gateway
@@ -68,3 +69,10 @@ def test_merging_a_gateway_batch_does_not_gather_stored_batches(spark, scratch):
     incoming = clean_gateway(gateway_df(spark, [gateway_row("1", "03", "20")]))
     touched = merge_batch(_loaded_twice(spark, scratch).committed_history(), incoming, GATEWAY, F.current_timestamp())
     assert "hashpartitioning(batch_seq" not in _plan(touched)
+
+
+def test_column_shapes_are_not_one_expression_for_all_columns(spark):
+    rows = gateway_df(spark, [gateway_row("1", "03", "10", merchant_id="Zoë 12"), gateway_row("2", "03", "20", merchant_id="Ab 77")])
+    found = column_drift(rows.withColumn("file_id", F.lit(1)), GATEWAY_COLUMNS)
+    assert not any("regexp_replace" in line for line in _plan(found).splitlines() if "explode(" in line)
+    assert found.where("column_name = 'gateway_merchant_id'").first()["n_shapes"] == 1
