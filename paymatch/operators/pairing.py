@@ -13,7 +13,7 @@ from paymatch.functions.parsing import amount, card_ending, compact_date, iso_da
 from paymatch.operators.reconciliation import resent_file_detection
 from paymatch.operators.settlement import repaired_rrn
 from paymatch.operators.transforms import clean_acquirer, clean_gateway
-from paymatch.plans.tables import work_dir
+from paymatch.plans.tables import stored_table, work_dir
 
 #: What one card bought at one merchant.
 PLACE = ["merchant", "card"]
@@ -28,7 +28,7 @@ def unmatched_sales(gateway: DataFrame, acquirer: DataFrame) -> tuple[DataFrame,
     """
     gateway = gateway.select("file_id", "line_no", *GATEWAY_COLUMNS)
     acquirer = acquirer.select("file_id", "row_no", *ACQUIRER_COLUMNS)
-    resent = resent_file_detection(gateway, acquirer)
+    resent = stored_table(resent_file_detection(gateway, acquirer), "resent-files")
 
     def sales(rows: DataFrame, feed: str, kind: str, rrn: Column, merchant: str, card: str, day: Column, value: str, number: str):
         copies = resent.where(F.col("feed") == feed).select("file_id")

@@ -2,16 +2,17 @@
 products, filters and column pruning reaching the scan."""
 
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from paymatch.feeds import ACQUIRER, GATEWAY, GATEWAY_COLUMNS
 from paymatch.operators.drift import column_drift
-from paymatch.operators.ledger import Ledger
+from paymatch.operators.ledger import BATCHES_SCHEMA, HISTORY_SCHEMA, Ledger
 from paymatch.operators.matching import merge_batch
 from paymatch.operators.transforms import clean_gateway
-from paymatch.plans import core_jobs, report_jobs
+from paymatch.plans import core_jobs, ledger_jobs, report_jobs
 from paymatch.plans.ingest import ingest, ingest_routed
 from tests.helpers import acquirer_df, acquirer_row, gateway_df, gateway_row
 
@@ -71,6 +72,25 @@ def test_merging_a_gateway_batch_does_not_gather_stored_batches(spark, scratch):
     assert "hashpartitioning(batch_seq" not in _plan(touched)
 
 
+def test_feeds_are_not_shuffled_to_leave_out_resent_files(spark, scratch, monkeypatch):
+    gateway = gateway_df(spark, [gateway_row("1", "03", "10")]).select(F.explode(F.array(F.lit(1), F.lit(2))).alias("file_id"),
+                                                                       F.lit(1).alias("line_no"), "*")
+    acquirer = acquirer_df(spark, [acquirer_row("1", "Sale", "10")]).select(F.lit(3).alias("file_id"), F.lit(2).alias("row_no"), "*")
+    for name, rows in {"gateway_txn": gateway, "acquirer_settlement": acquirer, "ledger_history": spark.createDataFrame([], HISTORY_SCHEMA),
+                       "ledger_batches": spark.createDataFrame([], BATCHES_SCHEMA)}.items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    loads = []
+
+    def load(ledger, rows, *_, **__):
+        loads.append(rows)
+        return SimpleNamespace(ledger=ledger)
+
+    monkeypatch.setattr(ledger_jobs, "ingest", load)
+    ledger_jobs.second_pass_ledger_match(spark, scratch)
+    assert [[r["file_id"] for r in rows.collect()] for rows in loads] == [[1], [3]]
+    assert not any("hashpartitioning(file_id" in _plan(rows) for rows in loads)
+
+
 def test_column_shapes_are_not_one_expression_for_all_columns(spark):
     rows = gateway_df(spark, [gateway_row("1", "03", "10", merchant_id="Zoë 12"), gateway_row("2", "03", "20", merchant_id="Ab 77")])
     found = column_drift(rows.withColumn("file_id", F.lit(1)), GATEWAY_COLUMNS)
