@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from paymatch.feeds import ACQUIRER, GATEWAY
 from paymatch.functions.parsing import PLACEHOLDER_RRN, compact_date, iso_date, plain_decimal, strip_space
 from paymatch.operators.transforms import clean_acquirer, clean_gateway
+from paymatch.plans.tables import stored_table
 
 FEATURES = ["amount_gap", "same_amount", "same_type", "same_terminal", "same_auth_code"]
 
@@ -73,8 +74,11 @@ def score(model: PipelineModel, pairs: DataFrame) -> DataFrame:
 
 def match_likelihood(gateway: DataFrame, acquirer: DataFrame) -> DataFrame:
     """Score candidate pairs of gateway and acquirer rows that found no exact
-    partner, with a model learned from the exactly matched pairs."""
-    pairs = candidate_pairs(gateway, acquirer)
+    partner, with a model learned from the exactly matched pairs.
+
+    Candidate pairs are stored: training reads them several times, and scoring once more.
+    """
+    pairs = stored_table(candidate_pairs(gateway, acquirer), "candidate-pairs")
     model = train(pairs)
     g_keys = (clean_gateway(gateway).where(F.col(GATEWAY.rrn) != PLACEHOLDER_RRN)
               .select(F.col(GATEWAY.rrn).alias("g_rrn"), F.col(GATEWAY.type_column).alias("g_type")).distinct())

@@ -2,6 +2,7 @@
 products, filters and column pruning reaching the scan."""
 
 import os
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from paymatch.feeds import ACQUIRER, GATEWAY, GATEWAY_COLUMNS
 from paymatch.operators.drift import column_drift
 from paymatch.operators.ledger import BATCHES_SCHEMA, HISTORY_SCHEMA, Ledger
 from paymatch.operators.matching import merge_batch
+from paymatch.operators.model import match_likelihood
 from paymatch.operators.transforms import clean_gateway
 from paymatch.plans import core_jobs, ledger_jobs, report_jobs
 from paymatch.plans.ingest import ingest, ingest_routed
@@ -91,6 +93,21 @@ def test_feeds_are_not_shuffled_to_leave_out_resent_files(spark, scratch, monkey
     assert not any("hashpartitioning(file_id" in _plan(rows) for rows in loads)
 
 
+def test_next_batch_number_of_a_stored_ledger_needs_no_job(spark, scratch):
+    assert replace(_loaded_twice(spark, scratch), batches=None).next_batch_seq() == 3
+
+
+def test_scored_pairs_are_not_joined_again(spark):
+    # Made-up payments of one card: one pair has equal reference numbers, the others do not.
+    same = {"merchant_id": "M", "card_number": "411111******1111"}
+    gateway = gateway_df(spark, [gateway_row(r, "03", "10", local_date="20260301", **same) for r in ("1", "2")])
+    acquirer = acquirer_df(spark, [acquirer_row(r, "Sale", "10", transaction_date="2026-03-01", **same) for r in ("1", "3")])
+    scored = match_likelihood(gateway.select(F.lit(1).alias("file_id"), F.lit(1).alias("line_no"), "*"),
+                              acquirer.select(F.lit(2).alias("file_id"), F.lit(2).alias("row_no"), "*"))
+    assert [(r["gateway_rrn"], r["acquirer_rrn"]) for r in scored.collect()] == [("2", "3")]
+    assert "Inner" not in _plan(scored)
+
+
 def test_column_shapes_are_not_one_expression_for_all_columns(spark):
     rows = gateway_df(spark, [gateway_row("1", "03", "10", merchant_id="Zoë 12"), gateway_row("2", "03", "20", merchant_id="Ab 77")])
     found = column_drift(rows.withColumn("file_id", F.lit(1)), GATEWAY_COLUMNS)
