@@ -104,8 +104,10 @@ class Encoder:
         self._new = self._encode
         if self._cut == "words":
             self._split, signs, merge = regex.compile(_BYTE_LEVEL_WORDS).findall, byte_signs(), tokenizer.model.tokenize
+            space = chr(signs[ord(" ")])  # the only sign that differs in printable ASCII
             self._new = lambda words: [
-                [t.id for t in merge(w.encode().decode("latin-1").translate(signs))] for w in words]
+                [t.id for t in merge(w.replace(" ", space) if w.isascii() and w.isprintable()
+                                     else w.encode().decode("latin-1").translate(signs))] for w in words]
 
     @property
     def ignores_spaces(self) -> bool:
@@ -143,7 +145,8 @@ class Encoder:
 
     def _after_space(self, pieces: list[str]) -> Iterable:
         """Values of pieces with a space in front of each."""
-        words = [self._split(" " + p) for p in pieces]
+        # Plain letters are one word, which is seen faster than found.
+        words = [[" " + p] if p.isascii() and p.isalpha() else self._split(" " + p) for p in pieces]
         values = iter(self._words(list(chain.from_iterable(words))))
         return [self._join(islice(values, len(w))) for w in words]
 

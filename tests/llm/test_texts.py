@@ -254,7 +254,7 @@ def test_toxicity_on_held_out_rows(spark):
 
 def test_ids_stay_right_while_pieces_are_forgotten(monkeypatch):
     rng = random.Random(3)
-    texts = [t or "" for t in ODD_TEXTS] + [" ".join(f"w{rng.randrange(60)}x{rng.randrange(9)}" for _ in range(40)) for _ in range(60)]
+    texts = [t or "" for t in ODD_TEXTS] + ["a\x00b c\x7fd \x1f"] + [" ".join(f"w{rng.randrange(60)}x{rng.randrange(9)}" for _ in range(40)) for _ in range(60)]
     for limit in (1, 20, 300):
         monkeypatch.setattr(encoding, "MEMO_PIECES", limit)
         for path in (BYTES, WORDS):
