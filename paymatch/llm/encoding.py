@@ -14,8 +14,10 @@ import json
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Callable, Iterable
-from itertools import chain, islice
+from itertools import chain
+from string import punctuation
 
 import regex
 
@@ -51,32 +53,31 @@ def _cuts(config: dict) -> str | None:
     return None
 
 
-class Memo:
-    """Values of pieces met lately.
+class Memo(dict):
+    """Values of pieces met lately; ``encode`` gives that of a new one.
 
-    When ``young`` is full it becomes ``old``, and what was old is forgotten; pieces that are
+    When it is full its values become ``old``, and what was old is forgotten; pieces that are
     still in use return from there, so frequent ones stay.
     """
 
-    def __init__(self):
-        self.young, self.old = {}, {}
-
-    def values(self, pieces: list[str], encode: Callable[[list[str]], Iterable]) -> list:
-        """The value of every piece; ``encode`` gives those of new ones."""
-        distinct = set(pieces)
-        missing = [p for p in distinct if p not in self.young]
-        if not missing:
-            return [*map(self.young.__getitem__, pieces)]
-        if len(self.young) + len(missing) > MEMO_PIECES:
-            self.young, self.old = {}, self.young
-            missing = distinct
-        found = {p: self.old[p] for p in missing if p in self.old}
-        new = [p for p in missing if p not in found]
-        # Encoding may ask this memo for other pieces: it goes first.
-        encoded = [*encode(new)] if new else []
-        found.update(zip(new, encoded, strict=True))
-        self.young.update((p, v) for p, v in found.items() if len(p) <= MEMO_CHARS)
-        return [found[p] if p in found else self.young[p] for p in pieces]
+    def __init__(self, encode: Callable[[str], bytes | int]):
+        super().__init__()
+        self.encode, self.old = encode, {}
+
+    def __missing__(self, piece: str) -> bytes | int:
+        value = self.old.get(piece)
+        if value is None:
+            value = self.encode(piece)
+        if len(piece) <= MEMO_CHARS:
+            if len(self) >= MEMO_PIECES:
+                self.old = dict(self)
+                self.clear()
+            self[piece] = value
+        return value
+
+    def values_of(self, pieces: list[str]) -> Iterable[bytes | int]:
+        """The value of every piece."""
+        return map(self.__getitem__, pieces)
 
 
 class Encoder:
@@ -84,7 +85,8 @@ class Encoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        self._cut, self._special, self._memo, self._spaced = None, [], Memo(), Memo()
+        self._cut, self._special = None, []
+        self._memo, self._spaced = Memo(self._whole), Memo(self._after_space)
         if path.endswith(".model"):
             import sentencepiece
 
@@ -101,13 +103,11 @@ class Encoder:
             config = json.load(file)
         self._cut = _cuts(config)
         self._special = [t["content"] for t in config.get("added_tokens") or []]
-        self._new = self._encode
         if self._cut == "words":
-            self._split, signs, merge = regex.compile(_BYTE_LEVEL_WORDS).findall, byte_signs(), tokenizer.model.tokenize
-            space = chr(signs[ord(" ")])  # the only sign that differs in printable ASCII
-            self._new = lambda words: [
-                [t.id for t in merge(w.replace(" ", space) if w.isascii() and w.isprintable()
-                                     else w.encode().decode("latin-1").translate(signs))] for w in words]
+            signs = byte_signs()
+            self._signs = "".join(chr(signs.get(b, b)) for b in range(256))
+            self._split, self._merge = regex.compile(_BYTE_LEVEL_WORDS).findall, tokenizer.model.tokenize
+            self._memo = Memo(self._word)
 
     @property
     def ignores_spaces(self) -> bool:
@@ -130,25 +130,28 @@ class Encoder:
         if self._cut is None or any(s in text for s in self._special):
             return self._whole(text)
         if self._cut == "at":
-            return self._join(self._memo.values(text.split(" "), self._values))
+            return self._join(self._memo.values_of(text.split(" ")))
         if _LOOSE_SPACE.search(text):
-            return self._join(self._words(self._split(text)))
+            return self._join(self._memo.values_of(self._split(text)))
         # Every space starts a word: cutting there is faster than finding the words.
         first, *rest = text.split(" ")
-        return self._join(chain(self._words(self._split(first)), self._spaced.values(rest, self._after_space)))
-
-    def _values(self, pieces: list[str]) -> Iterable:
-        return map(self._value, self._new(pieces))
-
-    def _words(self, words: list[str]) -> list:
-        return self._memo.values(words, self._values)
-
-    def _after_space(self, pieces: list[str]) -> Iterable:
-        """Values of pieces with a space in front of each."""
-        # Plain letters are one word, which is seen faster than found.
-        words = [[" " + p] if p.isascii() and p.isalpha() else self._split(" " + p) for p in pieces]
-        values = iter(self._words(list(chain.from_iterable(words))))
-        return [self._join(islice(values, len(w))) for w in words]
+        return self._join(chain(self._memo.values_of(self._split(first)), self._spaced.values_of(rest)))
+
+    def _word(self, word: str):
+        """Value of one byte-level word."""
+        return self._value([t.id for t in self._merge(charmap_decode(word.encode(), "strict", self._signs)[0])])
+
+    def _after_space(self, piece: str):
+        """Value of a piece with a space in front."""
+        # Letters are one word and the marks after them another, which is seen faster than found.
+        letters = piece.rstrip(punctuation)
+        if letters.isalpha():
+            first, rest = " " + letters, [piece[len(letters):]] if len(letters) < len(piece) else []
+        else:
+            first, *rest = self._split(" " + piece)
+        if not rest:
+            return self._word(first)
+        return self._join([self._spaced[first[1:]], *self._memo.values_of(rest)])
 
 
 class Counter(Encoder):

@@ -56,11 +56,16 @@ def _projection() -> np.ndarray:
     return np.random.default_rng(7).standard_normal((BUCKETS, DIMENSIONS))
 
 
-def _point(ids: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """Coordinates of a document: its normalised bucket counts, projected and squashed."""
-    counts = np.bincount((ids * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(52)).astype(np.int64), minlength=BUCKETS)
-    place = counts @ projection / max(1.0, np.sqrt(np.square(counts, dtype=float).sum()))
-    return ((np.tanh(place / 2) + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)
+def _place(ids: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """Where a document lies: its normalised bucket counts, projected."""
+    buckets = (ids * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(52)).view(np.int64)
+    counts = np.bincount(buckets, minlength=BUCKETS).astype(float)
+    return counts @ projection / max(1.0, np.sqrt(counts @ counts))
+
+
+def _points(places: list[np.ndarray]) -> np.ndarray:
+    """Places squashed to the coordinates of the curve."""
+    return ((np.tanh(np.array(places) / 2) + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -68,13 +73,13 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, projection = encoder(tokenizer), _projection()
         for batch in batches:
-            ids, points, widths = [], [], []
+            ids, places, widths = [], [], []
             for text in batch.column(1):
                 wide = np.append(np.frombuffer(ids_of(text.as_py()), "<u4"), np.uint32(end_id))
-                points.append(_point(wide.astype(np.uint64), projection))
+                places.append(_place(wide.astype(np.uint64), projection))
                 widths.append(2 if wide.max() < 1 << 16 else 4)
                 ids.append(wide.astype(f"<u{widths[-1]}").tobytes())
-            keys = hilbert_key(np.array(points)) if points else []
+            keys = hilbert_key(_points(places)) if places else []
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(keys, pa.int64()),
                  pa.array([len(i) // w for i, w in zip(ids, widths, strict=True)], pa.int64()),

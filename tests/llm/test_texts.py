@@ -5,9 +5,11 @@ import os
 import random
 import re
 import struct
+import sys
 import zlib
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -260,3 +262,17 @@ def test_ids_stay_right_while_pieces_are_forgotten(monkeypatch):
         for path in (BYTES, WORDS):
             encode = encoding.Encoder(path)
             assert [list(struct.unpack(f"<{len(i) // 4}I", i)) for i in map(encode, texts)] == [encoded(path, t) for t in texts]
+
+
+def test_words_are_searched_only_where_letters_and_marks_do_not_show_them():
+    encode, searched = encoding.Encoder(BYTES), []
+    find = encode._split
+    encode._split = lambda piece: searched.append(piece) or find(piece)
+    text = "One größer, naïve... words!) don't end.\nHere 漢字 'tis x2 — dogs' '"
+    assert encode(text) == struct.pack(f"<{len(encoded(BYTES, text))}I", *encoded(BYTES, text))
+    assert searched == ["One", " don't", " end.\nHere", " 'tis", " '", " x2", " —"]
+
+
+def test_letters_are_the_same_to_python_and_to_the_word_pattern():
+    letters = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalpha())
+    assert regex.fullmatch(r"\p{L}+", letters)
